@@ -1,0 +1,200 @@
+"""One early-churn model per partner-state segment, trained and scored as grouped Spark jobs.
+
+Thousands of segments each hold a small share of the accounts, so fitting one
+MLlib pipeline per segment would spend hours in job scheduling.  Instead one
+grouped job trains every segment at once: ``groupBy(segment).applyInPandas``
+hands each segment's training rows to a small NumPy boosted-tree learner
+(histogram splits, log loss, row and feature sampling) on an executor, and the
+models come back as rows ``(segment, run_id, model json, metrics)``.  Scoring
+cogroups feature rows with each segment's latest model.
+
+A segment larger than ``FLEET_MAX_ROWS`` would be too big for one task; such
+segments are trained with the distributed MLlib pipeline instead
+(:class:`churnlens.models.churn_model.ChurnModel`) and stored by path.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pandas as pd
+
+from churnlens.models.churn_model import DEFAULT_PARAMS
+
+FLEET_MAX_ROWS = 500_000
+LAMBDA = 1.0
+BINS = 32
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def encode(frame: pd.DataFrame, numeric, categorical, levels=None):
+    """Design matrix: one indicator per training level (alphabetical), then numeric columns (null -> 0)."""
+    if levels is None:
+        levels = {c: sorted({v for v in frame[c].tolist() if v is not None and v == v}) for c in categorical}
+    blocks = []
+    for c in categorical:
+        vals = frame[c].to_numpy(dtype=object)
+        for lvl in levels[c]:
+            blocks.append((vals == lvl).astype(float))
+    for c in numeric:
+        blocks.append(pd.to_numeric(frame[c], errors="coerce").fillna(0.0).to_numpy(dtype=float))
+    x = np.column_stack(blocks) if blocks else np.zeros((len(frame), 0))
+    return x, levels
+
+
+def _bin_edges(x):
+    edges = []
+    for j in range(x.shape[1]):
+        qs = np.quantile(x[:, j], np.linspace(0, 1, BINS + 1)[1:-1]) if len(x) else np.array([])
+        edges.append(np.unique(qs))
+    return edges
+
+
+def _binned(x, edges):
+    if x.shape[1] == 0:
+        return np.zeros((len(x), 0), dtype=np.int64)
+    return np.column_stack([np.searchsorted(edges[j], x[:, j], side="right") for j in range(x.shape[1])])
+
+
+def _build(xb, g, h, cols, depth):
+    """Greedy depth-limited tree on binned features.
+
+    Returns parallel arrays: feature (-1 for a leaf), split bin, left and right
+    child, and leaf value (-G / (H + lambda)).
+    """
+    feat, split, left, right, leaf = [], [], [], [], []
+
+    def grow(idx, d):
+        gs, hs = g[idx].sum(), h[idx].sum()
+        me = len(feat)
+        feat.append(-1)
+        split.append(0)
+        left.append(-1)
+        right.append(-1)
+        leaf.append(float(-gs / (hs + LAMBDA)))
+        if d >= depth or len(idx) < 2:
+            return me
+        best_gain, best_j, best_k = 1e-12, None, None
+        parent = gs * gs / (hs + LAMBDA)
+        for j in cols:
+            b = xb[idx, j]
+            gh = np.bincount(b, weights=g[idx], minlength=BINS + 1)
+            hh = np.bincount(b, weights=h[idx], minlength=BINS + 1)
+            gl, hl = np.cumsum(gh)[:-1], np.cumsum(hh)[:-1]
+            gr, hr = gs - gl, hs - hl
+            gain = gl * gl / (hl + LAMBDA) + gr * gr / (hr + LAMBDA) - parent
+            k = int(np.argmax(gain))
+            if gain[k] > best_gain:
+                best_gain, best_j, best_k = float(gain[k]), int(j), k
+        if best_j is None:
+            return me
+        go_left = xb[idx, best_j] <= best_k
+        if go_left.all() or not go_left.any():
+            return me
+        feat[me], split[me] = best_j, best_k
+        left[me] = grow(idx[go_left], d + 1)
+        right[me] = grow(idx[~go_left], d + 1)
+        return me
+
+    grow(np.arange(len(g)), 0)
+    return {"feat": feat, "split": split, "left": left, "right": right, "leaf": leaf}
+
+
+def _predict_tree(tree, xb):
+    """Vectorised traversal: all rows descend one level per step."""
+    feat, split = np.asarray(tree["feat"]), np.asarray(tree["split"])
+    left, right, leaf = np.asarray(tree["left"]), np.asarray(tree["right"]), np.asarray(tree["leaf"])
+    n = len(xb)
+    at = np.zeros(n, dtype=np.int64)
+    rows = np.arange(n)
+    while True:
+        f = feat[at]
+        inner = f >= 0
+        if not inner.any():
+            break
+        val = xb[rows, np.where(inner, f, 0)] if xb.shape[1] else np.zeros(n, dtype=np.int64)
+        nxt = np.where(val <= split[at], left[at], right[at])
+        at = np.where(inner, nxt, at)
+    return leaf[at]
+
+
+def fit_boosted_trees(x, y, params: dict) -> dict:
+    """Log-loss gradient boosting with second-order leaf values; returns a JSON-able model."""
+    p = {**DEFAULT_PARAMS, **(params or {})}
+    rng = np.random.default_rng(int(p["seed"]))
+    edges = _bin_edges(x)
+    xb = _binned(x, edges)
+    mean = float(np.clip(y.mean(), 1e-6, 1 - 1e-6))
+    base = float(np.log(mean / (1 - mean)))
+    f = np.full(len(y), base)
+    n_cols = x.shape[1]
+    take = max(1, int(round(float(p["featureSubsetStrategy"]) * n_cols))) if n_cols else 0
+    trees = []
+    for _ in range(int(p["maxIter"])):
+        prob = _sigmoid(f)
+        g, h = prob - y, prob * (1 - prob)
+        rows = np.flatnonzero(rng.random(len(y)) < float(p["subsamplingRate"]))
+        if len(rows) == 0 or take == 0:
+            break
+        cols = rng.choice(n_cols, take, replace=False)
+        nodes = _build(xb[rows], g[rows], h[rows], cols, int(p["maxDepth"]))
+        trees.append(nodes)
+        f = f + float(p["stepSize"]) * _predict_tree(nodes, xb)
+    return {"base": base, "rate": float(p["stepSize"]), "edges": [e.tolist() for e in edges], "trees": trees}
+
+
+def predict_boosted_trees(model: dict, x) -> np.ndarray:
+    """Churn probability of each row of ``x`` under a model from :func:`fit_boosted_trees`."""
+    edges = [np.asarray(e) for e in model["edges"]]
+    xb = _binned(x, edges)
+    f = np.full(len(x), model["base"])
+    for nodes in model["trees"]:
+        f = f + model["rate"] * _predict_tree(nodes, xb)
+    return _sigmoid(f)
+
+
+def auc(y, s) -> float | None:
+    """Tie-aware AUC of scores ``s`` for 0/1 labels ``y`` (mid-rank formula)."""
+    pos, neg = int((y == 1).sum()), int((y == 0).sum())
+    if pos == 0 or neg == 0:
+        return None
+    ranks = pd.Series(s).rank(method="average").to_numpy()
+    return float((ranks[y == 1].sum() - pos * (pos + 1) / 2) / (pos * neg))
+
+
+def train_group(frame: pd.DataFrame, numeric, categorical, params, run_id: str) -> pd.DataFrame:
+    """Train one segment (a pandas group) and return its registry row."""
+    key = {"partner_id": frame["partner_id"].iloc[0], "state": frame["state"].iloc[0]}
+    target = frame["target_col"].iloc[0]
+    y = pd.to_numeric(frame["__target"], errors="coerce").to_numpy(dtype=float)
+    n = len(frame)
+    status, model_json, score_auc = "trained", None, None
+    if n == 0:
+        status = "no_rows"
+    elif len(np.unique(y)) < 2:
+        status = "single_class"
+    else:
+        x, levels = encode(frame, numeric, categorical)
+        model = fit_boosted_trees(x, y, params)
+        model.update({"levels": levels, "numeric": list(numeric), "categorical": list(categorical)})
+        score_auc = auc(y, predict_boosted_trees(model, x))
+        model_json = json.dumps(model)
+    return pd.DataFrame([{**key, "target_col": target, "run_id": run_id, "n_train": n, "status": status,
+                          "auc_roc": score_auc, "model": model_json, "model_path": None}])
+
+
+def score_group(features: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    """Score one segment's feature rows with its model row (cogrouped)."""
+    cols = ["account_id", "partner_id", "state", "score", "feature_total_deposit_log"]
+    if features.empty or models.empty or models["model"].iloc[0] is None:
+        return pd.DataFrame(columns=cols)
+    model = json.loads(models["model"].iloc[0])
+    x, _ = encode(features, model["numeric"], model["categorical"], model["levels"])
+    out = features[["account_id", "partner_id", "state"]].copy()
+    out["score"] = predict_boosted_trees(model, x)
+    out["feature_total_deposit_log"] = features["total_deposit_log"].astype(float)
+    return out[cols]

@@ -1,0 +1,340 @@
+"""Training, scoring and fleet jobs of the early-churn model."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from churnlens.models import fleet
+from churnlens.models.churn_model import ChurnModel
+from churnlens.operators import lifetimes as lt
+from churnlens.operators import metrics as mt
+from churnlens.plans import common
+from churnlens.plans.monitoring_jobs import health_flags
+from churnlens.session import job, run_id, work_path
+from churnlens.sources import write_json_row, write_lines, write_partitioned, write_table
+
+MONITORED = ["total_deposit_log", "total_handle_log", "abs_ngr_log"]
+PREDICTION_SCHEMA = ("account_id bigint, partner_id string, state string, score_ts timestamp, score double, "
+                     "label int, feature_total_deposit_log double")
+_TRAINED: dict = {}
+_FLEET: dict = {}
+
+
+def feature_name_table(features: DataFrame, categorical=None, numeric=None) -> DataFrame:
+    """(position, feature_name): one indicator per stored category level, then the numeric features.
+
+    Levels are ordered by code point with the null level, named 'nan', last; the
+    level table is small (distinct levels), so positions come from a window over it.
+    """
+    categorical = list(categorical or lt.CATEGORICAL_FEATURES)
+    numeric = list(numeric or lt.NUMERIC_FEATURES)
+    spark = features.sparkSession
+    levels = features.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_ci"), F.lit(c).alias("_col"), F.col(c).cast("string").alias("_v"))
+        for i, c in enumerate(categorical)])).alias("_x")).select("_x.*").distinct()
+    levels = levels.select("_ci", F.col("_v").isNull().cast("int").alias("_null"), "_v",
+                           F.concat(F.lit("cat__"), F.col("_col"), F.lit("_"),
+                                    F.coalesce(F.col("_v"), F.lit("nan"))).alias("feature_name"))
+    nums = spark.createDataFrame(
+        [(len(categorical) + j, 0, None, f"remainder__{c}") for j, c in enumerate(numeric)],
+        "_ci int, _null int, _v string, feature_name string")
+    w = Window.orderBy("_ci", "_null", "_v")
+    return levels.unionByName(nums).select(
+        (F.row_number().over(w) - 1).cast("int").alias("position"), "feature_name")
+
+
+@job
+def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's expanded input names in vector order, also written as text lines."""
+    names = feature_name_table(common.first_month_features(spark, data_dir))
+    out = work_path(spark, "feature_names", run_id())
+    write_table(names.coalesce(1), out)
+    written = spark.read.parquet(out)
+    write_lines(written, "feature_name", out + "_txt", order_by="position")
+    return written
+
+
+def early_churn_training_job(spark: SparkSession, features: DataFrame, output: str, params: dict | None = None,
+                             seed: int = 42, test: float = 0.2) -> DataFrame:
+    """Train on a stratified 80% of accounts, report holdout quality, save model and side tables.
+
+    Writes below ``output``: the model (pipeline, column lists, parameters),
+    feature names as text, the classification report and the ROC curve.
+    """
+    folds = lt.stratified_split(features, "quick_churn", test, seed).persist()
+    train = folds.where(F.col("fold") == "train")
+    holdout = folds.where(F.col("fold") == "test")
+    model = ChurnModel(params=params).fit(train, "quick_churn")
+    model.save(f"{output}/model")
+    names = spark.createDataFrame(list(enumerate(model.feature_names())), "position int, feature_name string")
+    write_lines(names, "feature_name", f"{output}/feature_names", order_by="position")
+    scored = model.predict_proba(holdout).withColumn("label", F.col("quick_churn"))
+    write_table(scored.select("account_id", "score", "label"), f"{output}/holdout_scores")
+    scored = spark.read.parquet(f"{output}/holdout_scores")
+    cm = mt.confusion_matrix(scored, 0.5)
+    write_table(mt.classification_report(cm).coalesce(1), f"{output}/classification_report")
+    write_table(mt.roc_curve(scored).coalesce(1), f"{output}/roc_curve")
+    rk = mt.ranking_metrics(scored).withColumn("_k", F.lit(1))
+    br = mt.brier_score(scored).withColumn("_k", F.lit(1))
+    counts = folds.groupBy().agg(F.count_if(F.col("fold") == "train").alias("n_train"),
+                                 F.count_if(F.col("fold") == "test").alias("n_test")).withColumn("_k", F.lit(1))
+    row = (counts.join(rk, "_k").join(br, "_k").join(cm.withColumn("_k", F.lit(1)), "_k")
+           .select(F.col("n_train").cast("long"), F.col("n_test").cast("long"), "auc_roc", "auc_pr", "brier",
+                   "tn", "fp", "fn", "tp"))
+    write_table(row.coalesce(1), f"{output}/holdout_metrics")
+    folds.unpersist()
+    return spark.read.parquet(f"{output}/holdout_metrics")
+
+
+@job
+def early_churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout quality of the early quick-churn classifier (400 boosting rounds)."""
+    out = work_path(spark, "early_churn_training", run_id())
+    return early_churn_training_job(spark, common.first_month_features(spark, data_dir), out)
+
+
+def train_segment_model_job(spark: SparkSession, features: DataFrame, output: str, partner_id=None, state=None,
+                            target: str = "quick_churn", numeric=None, categorical=None,
+                            params: dict | None = None) -> DataFrame:
+    """Fit on all rows of one segment (or all accounts), save the model and in-sample metrics beside it."""
+    rows = features
+    if partner_id is not None:
+        rows = rows.where(F.col("partner_id") == F.lit(partner_id))
+    if state is not None:
+        rows = rows.where(F.col("state") == F.lit(state))
+    model = ChurnModel(numeric, categorical, params).fit(rows, target)
+    model.save(f"{output}/model")
+    scored = model.predict_proba(rows).withColumn("label", F.col(target))
+    rk = mt.ranking_metrics(scored).withColumn("_k", F.lit(1))
+    br = mt.brier_score(scored).withColumn("_k", F.lit(1))
+    metrics = rk.join(br, "_k").select(F.col("n").cast("long").alias("n_train"), "auc_roc", "auc_pr", "brier")
+    write_table(metrics.coalesce(1), f"{output}/metrics_table")
+    row = spark.read.parquet(f"{output}/metrics_table")
+    write_json_row(spark, row.first().asDict(), f"{output}/metrics")
+    return row
+
+
+@job
+def train_segment_model(spark: SparkSession, data_dir: str, partner_id=None, state=None) -> DataFrame:
+    """In-sample metrics of the early-churn model fitted on all accounts (or one segment)."""
+    out = work_path(spark, "segment_model", run_id())
+    row = train_segment_model_job(spark, common.first_month_features(spark, data_dir), out, partner_id, state)
+    _TRAINED[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = f"{out}/model"
+    return row
+
+
+def default_score_ts(clean: DataFrame) -> dt.datetime:
+    """02:00 UTC on the first day after the latest clean activity month (a nightly run time)."""
+    last = clean.agg(F.max("activity_month")).first()[0]
+    nxt = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+    return dt.datetime(nxt.year, nxt.month, nxt.day, 2, 0)
+
+
+def batch_scoring_job(spark: SparkSession, features: DataFrame, model_path: str, score_ts: dt.datetime,
+                      output: str) -> DataFrame:
+    """Score every account with a saved model; append-safe write partitioned by score date then partner."""
+    model = ChurnModel.load(model_path)
+    scored = model.predict_proba(features.select("account_id", *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES,
+                                                 "partner_id", "state"))
+    rows = scored.select("account_id", "partner_id", "state", F.lit(score_ts).alias("score_ts"), "score",
+                         F.lit(None).cast("int").alias("label"),
+                         F.col("total_deposit_log").alias("feature_total_deposit_log"))
+    write_partitioned(rows.withColumn("score_date", F.to_date("score_ts")), output, ["score_date", "partner_id"])
+    day = score_ts.date()
+    return (spark.read.parquet(output).where(F.col("score_date") == F.lit(day))
+                 .select("account_id", "partner_id", "state", "score_ts", "score", "label",
+                         "feature_total_deposit_log"))
+
+
+@job
+def batch_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None, score_ts=None) -> DataFrame:
+    """Nightly scores of every clean account from the model of :func:`train_segment_model`."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if model_path is None:
+        if key not in _TRAINED:
+            train_segment_model(spark, data_dir)
+        model_path = _TRAINED[key]
+    clean = common.clean_activity(spark, data_dir)
+    ts = score_ts or default_score_ts(clean)
+    out = work_path(spark, "score_store", common.data_tag(data_dir))
+    return batch_scoring_job(spark, common.first_month_features(spark, data_dir), model_path, ts, out)
+
+
+def reference_sample(features: DataFrame, columns=None) -> DataFrame:
+    """(feature, value) rows of the monitored training features, nulls left out."""
+    columns = list(columns or MONITORED)
+    return features.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_x")).select("_x.*").where(F.col("value").isNotNull())
+
+
+@job
+def reference_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training values of monitored features, written as a table partitioned by feature."""
+    out = work_path(spark, "reference_sample", run_id())
+    write_table(reference_sample(common.first_month_features(spark, data_dir)), out, ["feature"])
+    return spark.read.parquet(out).select("feature", "value")
+
+
+def config_check(configs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Validate segment configs: repeats, conflicts, targets, reference locations, data coverage."""
+    per = configs.groupBy("partner_id", "state").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct("train_query", "target_col", "ref_bucket")).alias("_variants"),
+        F.bool_and(F.col("target_col").isin("quick_churn", "churned")).alias("target_valid"),
+        F.bool_or(F.col("ref_bucket").isNotNull() & (F.trim(F.col("ref_bucket")) != "")).alias("has_reference"))
+    # count_distinct skips a struct only when it is null itself, so null fields still count as variants.
+    accounts = (raw.where(F.col("partner_id").isNotNull() & F.col("state").isNotNull())
+                   .groupBy("partner_id", "state").agg(F.countDistinct("account_id").alias("n_accounts")))
+    return (per.join(accounts, ["partner_id", "state"], "left")
+               .select("partner_id", "state", F.col("n_rows").cast("long"),
+                       (F.col("_variants") > 1).alias("conflicting"),
+                       F.coalesce("target_valid", F.lit(False)).alias("target_valid"),
+                       F.coalesce("has_reference", F.lit(False)).alias("has_reference"),
+                       F.coalesce("n_accounts", F.lit(0)).cast("long").alias("n_accounts")))
+
+
+@job
+def segment_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-flight validation of the segment config table."""
+    return config_check(common.segment_configs(spark, data_dir), common.raw_activity(spark, data_dir))
+
+
+REGISTRY_SCHEMA = T.StructType([
+    T.StructField("partner_id", T.StringType()), T.StructField("state", T.StringType()),
+    T.StructField("target_col", T.StringType()), T.StructField("run_id", T.StringType()),
+    T.StructField("n_train", T.LongType()), T.StructField("status", T.StringType()),
+    T.StructField("auc_roc", T.DoubleType()), T.StructField("model", T.StringType()),
+    T.StructField("model_path", T.StringType()),
+])
+
+
+def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes: DataFrame, configs: DataFrame,
+                           registry: str, flags: DataFrame | None = None, params: dict | None = None) -> DataFrame:
+    """Train one versioned model per configured segment; append the run to the model registry.
+
+    Training rows are selected by segment key (not by config query text); the
+    target is the config's target column.  With ``flags`` only segments flagged
+    for retraining are trained and the others are recorded as 'not_flagged'.
+    Oversized segments go to the distributed MLlib pipeline.
+    """
+    rid = run_id()
+    cfg = configs.dropDuplicates(["partner_id", "state"]).select("partner_id", "state", "target_col")
+    if flags is not None:
+        flagged = flags.where("retrain_segment").select("partner_id", "state").distinct()
+        skipped = cfg.join(flagged, ["partner_id", "state"], "left_anti")
+        cfg = cfg.join(flagged, ["partner_id", "state"], "left_semi")
+    else:
+        skipped = None
+    labels = lifetimes.select("account_id", F.col("quick_churn").alias("_qc"), F.col("churned").alias("_ch"))
+    rows = (features.drop("quick_churn", "churned").join(labels, "account_id")
+                    .join(cfg, ["partner_id", "state"])
+                    .withColumn("__target", F.when(F.col("target_col") == "churned", F.col("_ch"))
+                                .when(F.col("target_col") == "quick_churn", F.col("_qc")).cast("double")))
+    sizes = rows.groupBy("partner_id", "state").count()
+    big = [(r["partner_id"], r["state"]) for r in sizes.where(F.col("count") > fleet.FLEET_MAX_ROWS).collect()]
+    numeric, categorical = lt.NUMERIC_FEATURES, lt.CATEGORICAL_FEATURES
+    small_rows = rows
+    for p, s in big:
+        small_rows = small_rows.where(~((F.col("partner_id") == p) & (F.col("state") == s)))
+
+    def train(pdf):
+        return fleet.train_group(pdf, numeric, categorical, params, rid)
+
+    trained = (small_rows.select("partner_id", "state", "target_col", "__target", *numeric, *categorical)
+               .groupBy("partner_id", "state").applyInPandas(train, REGISTRY_SCHEMA))
+    parts = [trained]
+    for p, s in big:
+        seg_rows = rows.where((F.col("partner_id") == p) & (F.col("state") == s))
+        path = f"{registry}_models/{rid}/{p}/{s}"
+        model = ChurnModel(numeric, categorical, params).fit(seg_rows, "__target")
+        model.save(path)
+        auc = mt.ranking_metrics(model.predict_proba(seg_rows).withColumn("label", F.col("__target"))) \
+            .first()["auc_roc"]
+        parts.append(spark.createDataFrame(
+            [(p, s, seg_rows.first()["target_col"], rid, seg_rows.count(), "trained", auc, None, path)],
+            REGISTRY_SCHEMA))
+    # Configured segments without any training row.
+    empty = cfg.join(sizes, ["partner_id", "state"], "left_anti").select(
+        "partner_id", "state", "target_col", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("n_train"),
+        F.lit("no_rows").alias("status"), F.lit(None).cast("double").alias("auc_roc"),
+        F.lit(None).cast("string").alias("model"), F.lit(None).cast("string").alias("model_path"))
+    parts.append(empty)
+    if skipped is not None:
+        parts.append(skipped.select(
+            "partner_id", "state", "target_col", F.lit(rid).alias("run_id"), F.lit(None).cast("long").alias("n_train"),
+            F.lit("not_flagged").alias("status"), F.lit(None).cast("double").alias("auc_roc"),
+            F.lit(None).cast("string").alias("model"), F.lit(None).cast("string").alias("model_path")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    # Earlier runs stay: each run is its own partition of the registry.
+    out.write.mode("append").partitionBy("run_id").parquet(registry)
+    return spark.read.parquet(registry).where(F.col("run_id") == F.lit(rid))
+
+
+def _registry_path(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "segment_models", common.data_tag(data_dir))
+
+
+@job
+def segment_retraining(spark: SparkSession, data_dir: str, only_flagged: bool = False) -> DataFrame:
+    """One versioned model per configured segment; status and in-sample AUC per segment."""
+    clean = common.clean_activity(spark, data_dir)
+    flags = None
+    if only_flagged:
+        flags = health_flags(spark, data_dir)
+    res = segment_retraining_job(spark, common.first_month_features(spark, data_dir), lt.account_lifetimes(clean),
+                                 common.segment_configs(spark, data_dir), _registry_path(spark, data_dir), flags)
+    _FLEET[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = True
+    return res.select("partner_id", "state", "target_col", "n_train", "status", "auc_roc")
+
+
+def latest_models(registry: DataFrame) -> DataFrame:
+    """The newest trained model of each segment across runs (run ids are time-ordered)."""
+    w = Window.partitionBy("partner_id", "state").orderBy(F.col("run_id").desc())
+    return (registry.where(F.col("status") == "trained")
+                    .withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
+
+
+def segment_batch_scoring_job(spark: SparkSession, features: DataFrame, registry_path: str, score_ts: dt.datetime,
+                              output: str) -> DataFrame:
+    """Score each account with its own segment's latest model and write by score date and partner."""
+    registry = spark.read.parquet(registry_path)
+    models = latest_models(registry).select("partner_id", "state", "model", "model_path")
+    feats = features.select("account_id", "partner_id", "state", *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES)
+    fleet_models = models.where(F.col("model").isNotNull())
+    scored = (feats.groupBy("partner_id", "state")
+                   .cogroup(fleet_models.groupBy("partner_id", "state"))
+                   .applyInPandas(fleet.score_group, "account_id long, partner_id string, state string, "
+                                                     "score double, feature_total_deposit_log double"))
+    parts = [scored]
+    for r in models.where(F.col("model_path").isNotNull()).collect():
+        seg = feats.where((F.col("partner_id") == r["partner_id"]) & (F.col("state") == r["state"]))
+        parts.append(ChurnModel.load(r["model_path"]).predict_proba(seg).select(
+            "account_id", "partner_id", "state", "score", F.col("total_deposit_log").alias("feature_total_deposit_log")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    rows = out.select("account_id", "partner_id", "state", F.lit(score_ts).alias("score_ts"), "score",
+                      F.lit(None).cast("int").alias("label"), "feature_total_deposit_log")
+    write_partitioned(rows.withColumn("score_date", F.to_date("score_ts")), output, ["score_date", "partner_id"])
+    return (spark.read.parquet(output).where(F.col("score_date") == F.lit(score_ts.date()))
+                 .select("account_id", "partner_id", "state", "score_ts", "score", "label",
+                         "feature_total_deposit_log"))
+
+
+@job
+def segment_batch_scoring(spark: SparkSession, data_dir: str, score_ts=None) -> DataFrame:
+    """Nightly scores of each account by its segment's latest model (segments without a model left out)."""
+    if (spark.sparkContext.applicationId, data_dir.rstrip("/")) not in _FLEET:
+        segment_retraining(spark, data_dir)
+    clean = common.clean_activity(spark, data_dir)
+    ts = score_ts or default_score_ts(clean)
+    out = work_path(spark, "segment_score_store", common.data_tag(data_dir))
+    return segment_batch_scoring_job(spark, common.first_month_features(spark, data_dir),
+                                     _registry_path(spark, data_dir), ts, out)

@@ -7,6 +7,7 @@ executors, so a lost executor never loses a written table.
 
 from __future__ import annotations
 
+import datetime
 import functools
 import tempfile
 import uuid
@@ -69,8 +70,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def run_id() -> str:
-    """A unique id for one run of a job (used to version outputs)."""
-    return uuid.uuid4().hex[:12]
+    """A unique, time-ordered id for one run of a job (used to version outputs)."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:6]}"
 
 
 def materialize(df):
