@@ -37,8 +37,13 @@ CLEAN_EXTRA = [
     "total_deposit_log", "total_handle_log", "total_ngr_log",
 ]
 
-_by_account = Window.partitionBy("account_id")
-_by_account_month = Window.partitionBy("account_id").orderBy("activity_month")
+
+def _account():
+    return Window.partitionBy("account_id")
+
+
+def _account_by_month():
+    return Window.partitionBy("account_id").orderBy("activity_month")
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -90,19 +95,19 @@ def active_rows(df: DataFrame) -> DataFrame:
 def first_event_months(df: DataFrame) -> DataFrame:
     """Add the account's first deposit, first wager and first activity months to every row."""
     month = F.col("activity_month")
-    return (df.withColumn("first_deposit_month", F.min(F.when(F.col("total_deposit") > 0, month)).over(_by_account))
-              .withColumn("first_wager_month", F.min(F.when(F.col("total_handle") > 0, month)).over(_by_account))
-              .withColumn("first_activity_month", F.min(month).over(_by_account)))
+    return (df.withColumn("first_deposit_month", F.min(F.when(F.col("total_deposit") > 0, month)).over(_account()))
+              .withColumn("first_wager_month", F.min(F.when(F.col("total_handle") > 0, month)).over(_account()))
+              .withColumn("first_activity_month", F.min(month).over(_account())))
 
 
 def activity_frequency(df: DataFrame) -> DataFrame:
     """Add the running count of distinct active months of the account, from 1."""
-    return df.withColumn("activity_frequency", F.dense_rank().over(_by_account_month).cast("int"))
+    return df.withColumn("activity_frequency", F.dense_rank().over(_account_by_month()).cast("int"))
 
 
 def months_since_previous(df: DataFrame) -> DataFrame:
     """Add the calendar-month gap to the account's previous active month; 0 on the first."""
-    prev = F.lag("activity_month").over(_by_account_month)
+    prev = F.lag("activity_month").over(_account_by_month())
     gap = month_index("activity_month") - month_index(prev)
     return df.withColumn("months_since_previous", F.coalesce(gap, F.lit(0)).cast("int"))
 
@@ -121,8 +126,8 @@ def impute_first_dates(df: DataFrame) -> DataFrame:
     account never deposited (or wagered).
     """
     month = F.col("activity_month")
-    fdm = F.min(F.when(F.col("total_deposit") > 0, month)).over(_by_account)
-    fwm = F.min(F.when(F.col("total_handle") > 0, month)).over(_by_account)
+    fdm = F.min(F.when(F.col("total_deposit") > 0, month)).over(_account())
+    fwm = F.min(F.when(F.col("total_handle") > 0, month)).over(_account())
     return (df.withColumn("_fdm", fdm).withColumn("_fwm", fwm)
               .withColumn("ftd_imputed", F.col("ftd_date").isNull() & F.col("_fdm").isNotNull())
               .withColumn("qp_imputed", F.col("qp_date").isNull() & F.col("_fwm").isNotNull())
@@ -163,7 +168,7 @@ def pre_registration_accounts(active: DataFrame) -> DataFrame:
 
 def drop_pre_registration(df: DataFrame) -> DataFrame:
     """Keep rows registered no later than the account's first active month (null drops)."""
-    m0 = F.min("activity_month").over(_by_account)
+    m0 = F.min("activity_month").over(_account())
     return (df.withColumn("_m0", m0)
               .where(F.col("reg_date").isNotNull() & (month_index("reg_date") <= month_index("_m0")))
               .drop("_m0"))
@@ -237,10 +242,10 @@ def cleaning_stages(raw: DataFrame, upper: float = 0.01, caps: dict | None = Non
     s2 = drop_conflicted_accounts(s1)
     s4 = active_rows(s2)
     month = F.col("activity_month")
-    s5 = (s4.withColumn("_m0", F.min(month).over(_by_account))
-            .withColumn("activity_frequency", F.dense_rank().over(_by_account_month).cast("int"))
-            .withColumn("_fdm", F.min(F.when(F.col("total_deposit") > 0, month)).over(_by_account))
-            .withColumn("_fwm", F.min(F.when(F.col("total_handle") > 0, month)).over(_by_account))
+    s5 = (s4.withColumn("_m0", F.min(month).over(_account()))
+            .withColumn("activity_frequency", F.dense_rank().over(_account_by_month()).cast("int"))
+            .withColumn("_fdm", F.min(F.when(F.col("total_deposit") > 0, month)).over(_account()))
+            .withColumn("_fwm", F.min(F.when(F.col("total_handle") > 0, month)).over(_account()))
             .withColumn("ftd_date", F.coalesce("ftd_date", "_fdm"))
             .withColumn("qp_date", F.coalesce("qp_date", "_fwm")))
     s6 = (s5.where(F.col("reg_date").isNotNull() & (month_index("reg_date") <= month_index("_m0")))

@@ -210,6 +210,10 @@ def order_statistic(df: DataFrame, value: str, rank_expr, by=(), buckets: int =
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))
     targets = sizes.select(*by, F.lit(0).cast("long").alias("_k"), rank_expr(F.col("n")).alias("_rank"))
     found = values_at_ranks(ranked, value, targets, by, "_k", buckets)
+    if not by:
+        # One group: its size is a single scalar, so no join key is needed.
+        n = sizes.first()
+        return found.select(F.lit(n["n"] if n else 0).cast("long").alias("n"), F.col("_value").alias(value))
     return sizes.join(found, by).select(*by, "n", F.col("_value").alias(value))
 
 

@@ -223,3 +223,7 @@ def churn_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_row_count(spark: SparkSession, data_dir: str) -> int:
     """Rows of the raw table (a convenience for reports)."""
     return common.raw_activity(spark, data_dir).select(F.lit(1)).count()
+
+
+# DuckDB statement of the distinct raw rows.
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM player_months"

@@ -338,3 +338,21 @@ def segment_batch_scoring(spark: SparkSession, data_dir: str, score_ts=None) ->
     out = work_path(spark, "segment_score_store", common.data_tag(data_dir))
     return segment_batch_scoring_job(spark, common.first_month_features(spark, data_dir),
                                      _registry_path(spark, data_dir), ts, out)
+
+
+# DuckDB statement of the segment config validation.
+SEGMENT_CONFIG_CHECK_SQL = """
+WITH c AS (
+  SELECT partner_id, state, count(*)::BIGINT AS n_rows,
+         count(DISTINCT {'q': train_query, 't': target_col, 'r': ref_bucket}) > 1 AS conflicting,
+         bool_and(coalesce(target_col IN ('quick_churn', 'churned'), false)) AS target_valid,
+         bool_or(ref_bucket IS NOT NULL AND trim(ref_bucket) <> '') AS has_reference
+  FROM segment_configs GROUP BY partner_id, state
+), a AS (
+  SELECT partner_id, state, count(DISTINCT account_id)::BIGINT AS n_accounts
+  FROM player_months WHERE partner_id IS NOT NULL AND state IS NOT NULL GROUP BY partner_id, state
+)
+SELECT c.partner_id, c.state, c.n_rows, c.conflicting, c.target_valid, c.has_reference,
+       coalesce(a.n_accounts, 0)::BIGINT AS n_accounts
+FROM c LEFT JOIN a ON c.partner_id = a.partner_id AND c.state = a.state
+"""

@@ -273,3 +273,61 @@ def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_score_summary_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scoring day and partner volumes, mean score and labelled share (batch form)."""
     return mon.daily_summary(_scores(spark, data_dir))
+
+
+# DuckDB statement of the step-sum average precision of labelled stored scores.
+AVERAGE_PRECISION_SQL = """
+WITH c AS (
+  SELECT score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS p,
+         sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS n
+  FROM churn_scores WHERE label IS NOT NULL GROUP BY score
+), r AS (
+  SELECT *, sum(p) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp,
+            sum(n) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp
+  FROM c
+)
+SELECT CASE WHEN sum(p) = 0 THEN NULL
+            ELSE sum(CASE WHEN p > 0 THEN p * tp / (tp + fp) ELSE 0 END) / sum(p) END AS average_precision
+FROM r
+"""
+
+# DuckDB statement of the riskiest tenth of accounts per partner on the latest scoring day.
+TOP_RISK_ACCOUNTS_SQL = """
+WITH d AS (SELECT max(CAST(score_ts AS DATE)) AS day FROM churn_scores),
+b AS (
+  SELECT partner_id, account_id, max(score) AS score
+  FROM churn_scores, d
+  WHERE CAST(score_ts AS DATE) = d.day AND partner_id IS NOT NULL
+  GROUP BY partner_id, account_id
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY partner_id ORDER BY score DESC, account_id) AS risk_rank,
+         count(*) OVER (PARTITION BY partner_id) AS n
+  FROM b
+)
+SELECT partner_id, account_id, score, risk_rank::INT AS risk_rank FROM r WHERE risk_rank <= ceil(0.1 * n)
+"""
+
+# DuckDB statement of the per-day, per-partner summary of distinct score rows.
+DAILY_SCORE_SUMMARY_SQL = """
+SELECT CAST(score_ts AS DATE) AS score_date, partner_id, count(*)::BIGINT AS n_scores,
+       count(DISTINCT account_id)::BIGINT AS n_accounts, avg(score) AS mean_score,
+       count(label)::BIGINT AS n_labelled, avg(label) AS churn_rate
+FROM (SELECT DISTINCT * FROM churn_scores)
+GROUP BY 1, 2
+"""
+
+# DuckDB statement of decision latency per scoring month.
+LABEL_LATENCY_SUMMARY_SQL = """
+WITH d AS (
+  SELECT account_id, max_by(label, (decided_at, label)) AS decision, max(decided_at) AS decided_at
+  FROM label_feed WHERE label IS NOT NULL GROUP BY account_id
+), s AS (SELECT DISTINCT * FROM churn_scores)
+SELECT CAST(date_trunc('month', s.score_ts) AS DATE) AS score_month, count(*)::BIGINT AS n_scores,
+       count(*) FILTER (WHERE d.decided_at >= s.score_ts)::BIGINT AS n_decided,
+       avg((epoch_us(d.decided_at) - epoch_us(s.score_ts)) / 86400000000.0)
+         FILTER (WHERE d.decided_at >= s.score_ts) AS mean_days,
+       count(*) FILTER (WHERE d.decided_at >= s.score_ts AND s.label IS NOT NULL
+                        AND s.label <> d.decision)::BIGINT AS label_mismatch
+FROM s LEFT JOIN d USING (account_id)
+GROUP BY 1
+"""
