@@ -20,14 +20,22 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
 
     Rows are first clustered by the partition columns so each task writes few
     files; partitions not present in ``df`` are left untouched (dynamic overwrite).
+    The explicit task count keeps adaptive execution from merging a write of
+    many small partitions into one task.
     """
-    (df.repartition(*partition_by)
+    (cluster_for_write(df, partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Hash-cluster rows by the output partition columns over the cluster's task slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, slots), *partition_by)
+
+
 def write_survival_curve(curve: DataFrame, path: str) -> None:
     """One CSV file with header ``month,survival_prob`` ordered by month.
 
