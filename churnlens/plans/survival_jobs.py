@@ -69,7 +69,7 @@ def survival_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harrell's C of minus the survival at the own duration (the original's leaky score)."""
+    """Harrell's C of minus the survival at the own duration (a score that knows the outcome, kept as the baseline defines it)."""
     life = common.account_lifetimes(spark, data_dir)
     km = sv.kaplan_meier(life)
     scored = sv.survival_lookup(life, km).withColumn("score", -F.col("survival_prob"))
