@@ -66,13 +66,9 @@ def tiles(item_places: np.ndarray, doc_places: np.ndarray, size: int = TILE_WORD
             in_item.update(range(a, a - n))
             in_doc.update(range(b, b - n))
             continue
-        start = None
-        for k, after in zip(free, [*free[1:], None], strict=True):
-            start = k if start is None else start
-            if after != k + 1:
-                if k - start + 1 >= size:
-                    heapq.heappush(queue, (start - k - 1, a + start, b + start))
-                start = None
+        for stretch in np.split(np.array(free, dtype=int), np.flatnonzero(np.diff(free) > 1) + 1):
+            if len(stretch) >= size:
+                heapq.heappush(queue, (-len(stretch), a + int(stretch[0]), b + int(stretch[0])))
     return out
 
 

@@ -195,7 +195,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     large as that of words seen once.
 
     Null and empty texts have one token, the end.  Repeated rows are scored each.
+    Columns that have the names of results are replaced.
     """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score", "rare", "_row")
     counts = materialize(count_words(training))
     lexicon = learn_lexicon(counts, training.count())
     model = train(training, lexicon)

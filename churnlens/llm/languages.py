@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.tables import fold, read
-from churnlens.llm.words import slices
+from churnlens.llm.words import Words, slices, words
 
 UNKNOWN = "und"
 #: Labelled documents from which words are learned (about), and words kept of each language.
-SAMPLE_DOCUMENTS = 20_000
-KNOWN_WORDS = 20_000
+SAMPLE_DOCUMENTS = 10_000
+KNOWN_WORDS = 5_000
 #: Lengths of the word parts that stand in for unknown words, longest first.
 PARTS = (5, 4, 3, 2, 1)
 #: Words that a task remembers besides the known ones.
 _REMEMBERED = 300_000
+#: ASCII other than letters ends a word; other characters are looked at when a word is new.
+_BREAKS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 letters = re.compile(r"[^\W\d_]+").findall
 
 
@@ -38,57 +40,80 @@ class LanguageModel:
         self.languages = sorted(documents)
         total = sum(documents.values())
         self.prior = np.log([documents[x] / total for x in self.languages]) if total else np.zeros(0)
-        self.words = self._table(counts, lambda word: [word])
-        self.parts = {n: self._table(counts, lambda word, n=n: _parts(word, n)) for n in PARTS}
-
-    def _table(self, counts: dict, keys) -> dict[str, np.ndarray]:
-        table = defaultdict(lambda: np.zeros(len(self.languages)))
-        for i, language in enumerate(self.languages):
-            for word, n in counts.get(language, {}).items():
-                for key in keys(word):
-                    table[key][i] += n
-        sizes = sum(table.values(), np.zeros(len(self.languages)))
-        return {key: np.log((n + 0.5) / (sizes + 1)).astype(np.float32) for key, n in table.items()}
-
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency by language: the word's own, else the mean of its longest known parts."""
-        if (known := self.words.get(word)) is not None:
-            return known
+        self.words, self.word_values = self._table([Counter(counts.get(x, {})) for x in self.languages])
+        self.parts, values = {}, []
         for n in PARTS:
-            table = self.parts[n]
-            if found := [table[p] for p in _parts(word, n) if p in table]:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages), dtype=np.float32)
-
-
-class _Rows(dict):
-    """Numbers of words in a growing table of their log frequencies."""
+            found = [Counter() for _ in self.languages]
+            for own, language in zip(found, self.languages, strict=True):
+                for word, times in counts.get(language, {}).items():
+                    for part in _parts(word, n):
+                        own[part] += times
+            keys, table = self._table(found)
+            self.parts |= {key: len(self.parts) + i for i, key in enumerate(keys)}
+            values.append(table)
+        self.part_values = np.concatenate([*values, np.zeros((1, len(self.languages)), dtype=np.float32)])
+
+    def _table(self, found: list[Counter]) -> tuple[list[str], np.ndarray]:
+        keys = sorted(set().union(*found))
+        table = np.array([[own[key] for own in found] for key in keys], dtype=np.float64).reshape(len(keys), len(found))
+        return keys, np.log((table + 0.5) / (table.sum(axis=0) + 1)).astype(np.float32)
+
+    def unknown(self, words: list[str]) -> np.ndarray:
+        """For each word the mean log frequencies of its longest known parts; without any, it tells nothing."""
+        rows, sizes, get = [], [], self.parts.get
+        for word in words:
+            for n in PARTS:
+                if own := [row for part in _parts(word, n) if (row := get(part)) is not None]:
+                    break
+            own = own or [len(self.part_values) - 1]
+            rows += own
+            sizes.append(len(own))
+        ends = np.cumsum(sizes)
+        return np.add.reduceat(self.part_values[rows], ends - sizes, axis=0) / np.array(sizes)[:, None]
+
+
+class Reader:
+    """Applies a model to batches of texts; remembers what it has found out about words."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model, self.table = model, np.zeros((1024, len(model.languages)), dtype=np.float32)
-
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self)
-        if n == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[n] = self.model.word(word)
-        return n
-
-
-def predict(model: LanguageModel, texts: pa.Array, rows: _Rows) -> tuple[list[str], np.ndarray]:
-    """Language and probability of each text."""
-    found = [[rows[w] for w in letters(t.lower())] if t else [] for t in texts.to_pylist()]
-    n = np.array([len(x) for x in found])
-    some = n > 0
-    names, scores = np.full(len(found), UNKNOWN, dtype=object), np.zeros(len(found))
-    if some.any() and model.languages:
-        at = np.fromiter((x for own in found for x in own), dtype=np.int64, count=int(n.sum()))
-        total = np.add.reduceat(rows.table[at], np.concatenate([[0], np.cumsum(n[some])[:-1]]), axis=0, dtype=np.float64)
-        total = total / np.sqrt(n[some])[:, None] + model.prior  # words of a text are not independent
+        self.model = model
+        known = words(pa.array(model.words, pa.string()), _BREAKS).hashes
+        order = np.argsort(known)
+        self.known = self.first = (known[order], model.word_values[order], np.ones(len(order), dtype=bool))
+
+    def _learn(self, w: Words, hashes: np.ndarray) -> None:
+        at = np.searchsorted(self.known[0], hashes)
+        missing = np.flatnonzero(np.append(self.known[0], [np.uint64(0)])[at] != hashes)
+        fresh, at = np.unique(hashes[missing], return_index=True)
+        if not len(fresh):
+            return
+        if len(self.known[0]) > _REMEMBERED:
+            self.known = self.first
+            return self._learn(w, hashes)
+        at = missing[at]
+        texts = [bytes(w.data[a:b]).decode("utf-8", "ignore").lower() for a, b in zip(w.starts[at], w.ends[at], strict=True)]
+        real = np.array([any(map(str.isalpha, t)) for t in texts])
+        values = self.model.unknown(texts).astype(np.float32) * real[:, None]
+        both = [np.concatenate(pair) for pair in zip(self.known, (fresh, values, real), strict=True)]
+        order = np.argsort(both[0], kind="stable")
+        self.known = tuple(x[order] for x in both)
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """Language and probability of each text."""
+        w = words(texts, _BREAKS)
+        names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+        if not len(w.hashes) or not self.model.languages:
+            return names.tolist(), scores
+        self._learn(w, w.hashes)
+        at = np.searchsorted(self.known[0], w.hashes)
+        some = np.flatnonzero(w.counts)
+        n = np.add.reduceat(self.known[2][at].astype(np.int64), w.bounds[some])
+        total = np.add.reduceat(self.known[1][at], w.bounds[some], axis=0, dtype=np.float64)
+        total = total / np.sqrt(np.maximum(n, 1))[:, None] + self.model.prior  # words of a text are not independent
         chance = np.exp(total - total.max(axis=1, keepdims=True))
-        names[some] = np.array(model.languages, dtype=object)[chance.argmax(axis=1)]
-        scores[some] = chance.max(axis=1) / chance.sum(axis=1)
-    return names.tolist(), scores
+        names[some] = np.where(n > 0, np.array(self.model.languages, dtype=object)[chance.argmax(axis=1)], UNKNOWN)
+        scores[some] = np.where(n > 0, chance.max(axis=1) / chance.sum(axis=1), 0)
+        return names.tolist(), scores
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, known_words: int = KNOWN_WORDS) -> LanguageModel:
@@ -107,8 +132,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, known_words
 
     best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     counts: dict[str, dict[str, int]] = defaultdict(dict)
-    words = docs.select("lang", "text").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    for row in words.select("*", best.alias("_place")).where(F.col("_place") <= known_words).toLocalIterator():
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    for row in found.select("*", best.alias("_place")).where(F.col("_place") <= known_words).collect():
         counts[row.lang][row.word] = row.n
     return LanguageModel(counts, {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()})
 
@@ -123,13 +148,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _Rows(shared.value)
-        for batch in slices(batches, "text", 1 << 20):
-            names, scores = predict(shared.value, batch.column("text"), rows)
+        reader = Reader(shared.value)
+        for batch in slices(batches, "text"):
+            names, scores = reader.predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(names, pa.string()), pa.array(scores)],
                                              [*batch.schema.names[:-1], "lang_pred", "score"])
-            if len(rows) > _REMEMBERED:
-                rows = _Rows(shared.value)
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name == "doc_id"]
     return docs.select("doc_id", "text").mapInArrow(score, ", ".join([*kinds, "lang_pred string", "score double"]))
@@ -140,12 +163,10 @@ def keep_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _Rows(shared.value)
-        for batch in slices(batches, "text", 1 << 20):
-            names, scores = predict(shared.value, batch.column("text"), rows)
+        reader = Reader(shared.value)
+        for batch in slices(batches, "text"):
+            names, scores = reader.predict(batch.column("text"))
             yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for n, s in zip(names, scores, strict=True)], pa.bool_()))
-            if len(rows) > _REMEMBERED:
-                rows = _Rows(shared.value)
 
     return docs.mapInArrow(known, docs.schema)
 

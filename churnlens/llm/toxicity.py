@@ -183,9 +183,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The columns of ``docs`` but text, with score (0 to 1) and predicted (1 from 0.5 on).
 
     The whole text is searched.  Null and empty texts have no terms and get the lowest score of their length.
-    One row per input row.
+    One row per input row.  Columns named weight, words, score or predicted are replaced.
     """
-    rows = _weights(docs, model)
+    rows = _weights(docs.drop("weight", "words", "score", "predicted"), model)
     a, b, c = model.scale
     score = 1 / (1 + F.exp(-(a + b * F.log1p("weight") + c * F.log1p("words"))))
     return rows.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
