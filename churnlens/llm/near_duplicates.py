@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, lists, similarity_groups, tune_bands
+from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, lists, similarity_groups, sketch, tune_bands
 from churnlens.llm.tables import counted, read
 from churnlens.llm.words import mix, shingles, slices, words
 from churnlens.session import materialize
@@ -71,21 +71,22 @@ def text_id(text: Column) -> Column:
 
 
 def signatures(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
-    """doc_id, id (of the text), words, and the band keys, none for a text without words."""
+    """doc_id, id (of the text), words, sketch, and the band keys, none for a text without words."""
     bands, rows = tune_bands(registers)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             w = words(batch.column("text"))
-            keys = band_keys(prob_minhash(*weighted_shingles(*shingles(w, SHINGLE_WORDS)), batch.num_rows, registers), bands, rows)
+            signature = prob_minhash(*weighted_shingles(*shingles(w, SHINGLE_WORDS)), batch.num_rows, registers)
+            keys = band_keys(signature, bands, rows)
             some = w.counts > 0
             ends = np.concatenate([[0], np.cumsum(some * bands)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("id"), pa.array(w.counts.astype(np.int32)), lists(keys[some].ravel(), ends, pa.int64())],
-                ["doc_id", "id", "words", "keys"])
+                [batch.column("doc_id"), batch.column("id"), pa.array(w.counts.astype(np.int32)), sketch(signature), lists(keys[some].ravel(), ends, pa.int64())],
+                ["doc_id", "id", "words", "sketch", "keys"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_id(F.col("text")).alias("id"), "text")
-                .mapInArrow(sign, "doc_id long, id long, words int, keys array<long>"))
+                .mapInArrow(sign, "doc_id long, id long, words int, sketch array<long>, keys array<long>"))
 
 
 def near_duplicates(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:

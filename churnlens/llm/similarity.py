@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
@@ -19,7 +19,11 @@ from churnlens.session import materialize
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: Rounds in which texts meet one leader of each bucket, before all others that are left.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+#: Registers of which each text carries two bits, and how many must agree before two texts are compared.  Pairs at the
+#: threshold agree in 102 on average, and miss the limit once in 10,000 times; pairs that share half agree in 75.
+SKETCHED, AGREEING = 120, 87
+_EVEN = 0x5555555555555555
 
 
 def tune_bands(registers: int, similarity: float = SIMILARITY, recall: float = 0.99) -> tuple[int, int]:
@@ -37,6 +41,19 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketch(signature: np.ndarray) -> pa.Array:
+    """Two bits of each of the first SKETCHED registers, in four numbers."""
+    bits = (mix(signature[:, :SKETCHED].astype(np.uint64)) & np.uint64(3)).reshape(len(signature), 4, SKETCHED // 4)
+    packed = (bits << (2 * np.arange(SKETCHED // 4, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
+    return lists(packed.view(np.int64).ravel(), 4 * np.arange(len(signature) + 1), pa.int64())
+
+
+def _agreeing() -> Column:
+    """In how many sketched registers two texts agree."""
+    differ = [F.get("sketch", i).bitwiseXOR(F.get("_sketch", i)) for i in range(4)]
+    return SKETCHED - sum((F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_EVEN))) for x in differ), F.lit(0))
+
+
 def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
@@ -69,7 +86,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float = SIMILARITY) -> DataFrame:
     """Connected components of similar texts: id and component (the least id), for those with a similar one.
 
-    ``units`` has an id, equal for equal texts, words (how many the text has) and keys, its band keys; ``texts_of`` gets a table of
+    ``units`` has an id, equal for equal texts, words (how many the text has), sketch and keys, its band keys; ``texts_of`` gets a table of
     ids and returns their (id, text).  Texts with a common key are in one bucket.
 
     Not all pairs of a bucket are compared: each text first meets a leader of its
@@ -77,24 +94,25 @@ def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFram
     yet.  Then the pairs that could still join two components are compared, all of
     them, so the groups are those that all pairs would give.
     """
-    bands = units.select("id", "words", F.explode("keys").alias("key"))
+    bands = units.select("id", "words", "sketch", F.explode("keys").alias("key"))
     shared = counted(bands.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key"), row_bytes=16)
     members = materialize(bands.join(shared, "key").distinct())
     sets = materialize(shingle_sets(texts_of(counted(members.select("id").distinct(), row_bytes=16))))
     links, groups = None, None
     close = F.least("words", "_words") + SHINGLE_WORDS >= similarity * F.greatest("words", "_words")
+    close &= _agreeing() >= AGREEING
     for step in range(LEADER_ROUNDS + 1):
         now = members.select("*", F.col("id").alias("component")) if groups is None else (
             members.join(counted(groups, row_bytes=24), "id", "left").withColumn("component", F.coalesce("component", "id")))
         if step < LEADER_ROUNDS:
             leader = F.min(F.struct(F.xxhash64(F.lit(step), F.col("id")).alias("order"), F.col("id").alias("_id"),
-                                    F.col("component").alias("_component"), F.col("words").alias("_words")))
+                                    F.col("component").alias("_component"), F.col("words").alias("_words"), F.col("sketch").alias("_sketch")))
             other = now.groupBy("key").agg(leader.alias("_l")).select("key", "_l.*")
         else:
             sizes = now.groupBy("key", "component").count()
             main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("_main"), F.count(F.lit(1)).alias("n"))
             other = (now.join(main.where("n > 1"), "key").where("component <> _main")
-                        .select("key", F.col("id").alias("_id"), F.col("component").alias("_component"), F.col("words").alias("_words")))
+                        .select("key", F.col("id").alias("_id"), F.col("component").alias("_component"), F.col("words").alias("_words"), F.col("sketch").alias("_sketch")))
         pairs = now.join(other, "key").where((F.col("component") != F.col("_component")) & close)
         if step == 0:
             pairs = pairs.groupBy("id").agg(F.min(F.struct("order", "_id")).alias("_l")).select("id", "_l._id")
