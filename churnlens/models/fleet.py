@@ -8,9 +8,8 @@ hands each segment's training rows to a small NumPy boosted-tree learner
 models come back as rows ``(segment, run_id, model json, metrics)``.  Scoring
 cogroups feature rows with each segment's latest model.
 
-A segment larger than ``FLEET_MAX_ROWS`` would be too big for one task; such
-segments are trained with the distributed MLlib pipeline instead
-(:class:`churnlens.models.churn_model.ChurnModel`) and stored by path.
+A model is fitted on at most about ``FIT_ROWS`` accounts, which is plenty for
+trees of depth 4; all accounts are scored, large segments in shares.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ import json
 import numpy as np
 import pandas as pd
 
-from churnlens.models.churn_model import DEFAULT_PARAMS
+from churnlens.models.churn_model import TREES
 
-FLEET_MAX_ROWS = 500_000
+#: Accounts on which one model is fitted (about), and accounts that one task scores (about).
+FIT_ROWS = 50_000
+SCORE_ROWS = 200_000
 LAMBDA = 1.0
 BINS = 32
 
@@ -78,20 +79,16 @@ def _build(xb, g, h, cols, depth):
         leaf.append(float(-gs / (hs + LAMBDA)))
         if d >= depth or len(idx) < 2:
             return me
-        best_gain, best_j, best_k = 1e-12, None, None
-        parent = gs * gs / (hs + LAMBDA)
-        for j in cols:
-            b = xb[idx, j]
-            gh = np.bincount(b, weights=g[idx], minlength=BINS + 1)
-            hh = np.bincount(b, weights=h[idx], minlength=BINS + 1)
-            gl, hl = np.cumsum(gh)[:-1], np.cumsum(hh)[:-1]
-            gr, hr = gs - gl, hs - hl
-            gain = gl * gl / (hl + LAMBDA) + gr * gr / (hr + LAMBDA) - parent
-            k = int(np.argmax(gain))
-            if gain[k] > best_gain:
-                best_gain, best_j, best_k = float(gain[k]), int(j), k
-        if best_j is None:
+        # Sums by feature and bin, for all features at once.
+        cells = (xb[np.ix_(idx, cols)] + np.arange(len(cols)) * (BINS + 1)).ravel()
+        size = len(cols) * (BINS + 1)
+        gl, hl = (np.bincount(cells, weights=np.repeat(v[idx], len(cols)), minlength=size)
+                    .reshape(len(cols), BINS + 1).cumsum(axis=1)[:, :-1] for v in (g, h))
+        gain = gl**2 / (hl + LAMBDA) + (gs - gl)**2 / (hs - hl + LAMBDA) - gs * gs / (hs + LAMBDA)
+        at, best_k = np.unravel_index(int(np.argmax(gain)), gain.shape)
+        if gain[at, best_k] <= 1e-12:
             return me
+        best_j, best_k = int(cols[at]), int(best_k)
         go_left = xb[idx, best_j] <= best_k
         if go_left.all() or not go_left.any():
             return me
@@ -124,7 +121,7 @@ def _predict_tree(tree, xb):
 
 def fit_boosted_trees(x, y, params: dict) -> dict:
     """Log-loss gradient boosting with second-order leaf values; returns a JSON-able model."""
-    p = {**DEFAULT_PARAMS, **(params or {})}
+    p = {**TREES, **(params or {})}
     rng = np.random.default_rng(int(p["seed"]))
     edges = _bin_edges(x)
     xb = _binned(x, edges)
@@ -184,7 +181,7 @@ def train_group(frame: pd.DataFrame, numeric, categorical, params, run_id: str)
         score_auc = auc(y, predict_boosted_trees(model, x))
         model_json = json.dumps(model)
     return pd.DataFrame([{**key, "target_col": target, "run_id": run_id, "n_train": n, "status": status,
-                          "auc_roc": score_auc, "model": model_json, "model_path": None}])
+                          "auc_roc": score_auc, "model": model_json}])
 
 
 def score_group(features: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:

@@ -42,12 +42,12 @@ def ranking_metrics(df: DataFrame, by=(), label: str = "label", score: str = "sc
     sc = score_counts(labelled(df, label), by, label, score)
     agg = sc.groupBy(*by).agg(
         F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"),
-        F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2.0)).alias("_auc_num"),
-        F.sum(F.when(F.col("p") > 0, F.col("p") * F.col("tp") / (F.col("tp") + F.col("fp")))
+        F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("_auc_num"),
+        F.sum(F.when(F.col("p") > 0, F.col("p").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp")))
                .otherwise(F.lit(0.0))).alias("_ap_num"))
     return agg.select(
         *by, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
-        F.try_divide(F.col("_auc_num"), (F.col("n_pos") * F.col("n_neg")).cast("double")).alias("auc_roc"),
+        F.try_divide(F.col("_auc_num"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc_roc"),
         F.try_divide(F.col("_ap_num"), F.col("n_pos").cast("double")).alias("auc_pr"))
 
 

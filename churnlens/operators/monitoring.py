@@ -29,10 +29,15 @@ def _as_date(snapshot) -> dt.date:
     return snapshot
 
 
+def utc_midnight(day: dt.date) -> dt.datetime:
+    """The start of a day in UTC.  A naive time would be read in the client's own time zone."""
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def window_bounds(snapshot=None, days: int = WINDOW_DAYS):
     """(start, end) timestamps of the window: (snapshot - days) 00:00 to snapshot 00:00 UTC, inclusive."""
     s = _as_date(snapshot)
-    end = dt.datetime(s.year, s.month, s.day)
+    end = utc_midnight(s)
     return end - dt.timedelta(days=days), end
 
 
@@ -87,14 +92,14 @@ def health_trend(scores: DataFrame, ref_counts: DataFrame, snapshots: list[dt.da
     snapshot group.  Snapshots with empty windows give no row.
     """
     snaps = sorted(snapshots)
-    stamps = F.array(*[F.lit(dt.datetime(s.year, s.month, s.day)) for s in snaps])
+    stamps = F.array(*[F.lit(utc_midnight(s)) for s in snaps])
     dates = F.array(*[F.lit(s) for s in snaps])
     ts = F.col("score_ts")
     lo, hi = window_bounds(snaps[0], days)[0], window_bounds(snaps[-1], days)[1]
     rows = scores.where(F.col("label").isNotNull() & (ts >= F.lit(lo)) & (ts <= F.lit(hi)))
-    pairs = F.arrays_zip(stamps.alias("e"), dates.alias("d"))
+    pairs = F.filter(F.arrays_zip(stamps.alias("e"), dates.alias("d")),
+                     lambda p: (ts <= p["e"]) & (ts >= p["e"] - F.expr(f"INTERVAL {days} DAYS")))
     tagged = (rows.select("*", F.explode(pairs).alias("_s"))
-                  .where((ts <= F.col("_s.e")) & (ts >= F.col("_s.e") - F.expr(f"INTERVAL {days} DAYS")))
                   .withColumn("snapshot", F.col("_s.d")).drop("_s"))
     out = health_rows(tagged, ref_counts, ["snapshot"], bins)
     return out.select("snapshot", F.lit(days).cast("int").alias("window_days"), "auc_roc", "auc_pr",
@@ -185,7 +190,7 @@ def top_risk(scores: DataFrame, day=None, fraction: float = 0.1) -> DataFrame:
     if day is None:
         day = scores.agg(F.max(F.to_date("score_ts"))).first()[0]
     day = _as_date(day)
-    start = dt.datetime(day.year, day.month, day.day)
+    start = utc_midnight(day)
     rows = scores.where((F.col("score_ts") >= F.lit(start)) & (F.col("score_ts") < F.lit(start + dt.timedelta(days=1)))
                         & F.col("partner_id").isNotNull())
     best = rows.groupBy("partner_id", "account_id").agg(F.max("score").alias("score"))

@@ -34,11 +34,10 @@ from pyspark.sql import functions as F
 
 from churnlens.session import materialize
 
-DEFAULT_BUCKETS = 64
+# Rows (of the already pre-aggregated input) that one window task sorts, about: the number of ranges follows from it.
+ROWS_PER_RANGE = 250_000
+MOST_RANGES = 4096
 APPROX_ACCURACY = 10000
-# Largest group (in rows of the already pre-aggregated input) that one window
-# task may sort; above it the bucketed path spreads the group over many tasks.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def _edge_bucket(edges_col, order_col):
@@ -51,7 +50,7 @@ def _edge_bucket(edges_col, order_col):
     return (F.array_position(merged, order_col) - 1).cast("int")
 
 
-def _literal_bucket(edge_values, order_col, lo=0, hi=None):
+def literal_bucket(edge_values, order_col, lo=0, hi=None):
     """Binary search over literal sorted edges as nested CASE expressions (codegen friendly)."""
     if hi is None:
         hi = len(edge_values)
@@ -59,11 +58,11 @@ def _literal_bucket(edge_values, order_col, lo=0, hi=None):
         return F.lit(lo)
     mid = (lo + hi) // 2
     return F.when(order_col > F.lit(edge_values[mid]),
-                  _literal_bucket(edge_values, order_col, mid + 1, hi)) \
-            .otherwise(_literal_bucket(edge_values, order_col, lo, mid))
+                  literal_bucket(edge_values, order_col, mid + 1, hi)) \
+            .otherwise(literal_bucket(edge_values, order_col, lo, mid))
 
 
-def cumulative_sums(df: DataFrame, order: str, weights: list[str], by=(), buckets: int = DEFAULT_BUCKETS,
+def cumulative_sums(df: DataFrame, order: str, weights: list[str], by=(), buckets: int | None = None,
                     prefix: str = "cum_") -> DataFrame:
     """Add ``<prefix><w>``: the sum of ``w`` over rows of the same group whose ``order`` is <= this row's.
 
@@ -73,12 +72,7 @@ def cumulative_sums(df: DataFrame, order: str, weights: list[str], by=(), bucket
     by = list(by)
     ordc = F.col(order)
     df = materialize(df)
-    sizes = df.groupBy(*by).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest <= SINGLE_TASK_ROWS:
-        # Checked bound: every group fits one task, so a plain window is exact and cheapest.
-        w_all = Window.partitionBy(*by).orderBy(ordc).rangeBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[F.sum(w).over(w_all).alias(prefix + w) for w in weights])
+    buckets = buckets or min(MOST_RANGES, df.count() // ROWS_PER_RANGE + 2)
     probs = [i / buckets for i in range(1, buckets)]
     if by:
         edges = (df.groupBy(*by)
@@ -93,7 +87,7 @@ def cumulative_sums(df: DataFrame, order: str, weights: list[str], by=(), bucket
         row = df.agg(F.percentile_approx(order, probs, APPROX_ACCURACY).alias("e")).first()
         edge_values = sorted(set(row["e"] or []))
         if edge_values:
-            tagged = df.withColumn("_bucket", _literal_bucket(edge_values, ordc))
+            tagged = df.withColumn("_bucket", literal_bucket(edge_values, ordc))
         else:
             tagged = df.withColumn("_bucket", F.lit(0))
     totals = tagged.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
@@ -122,14 +116,14 @@ def value_counts(df: DataFrame, value: str, by=(), weight: str | None = None) ->
               .groupBy(*by, value).agg(agg.cast("long").alias("_c")))
 
 
-def ranked_counts(counts: DataFrame, value: str, by=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked_counts(counts: DataFrame, value: str, by=(), buckets: int | None = None) -> DataFrame:
     """Add ``_le`` (values <= this one) and ``_lt`` (values < this one) to a value-count table."""
     out = cumulative_sums(counts, value, ["_c"], by, buckets)
     return out.withColumnRenamed("cum__c", "_le").withColumn("_lt", F.col("_le") - F.col("_c"))
 
 
 def values_at_ranks(ranked: DataFrame, value: str, targets: DataFrame, by=(), key: str = "_k",
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Look up order statistics.
 
     ``ranked`` comes from :func:`ranked_counts`; ``targets`` has the group columns,
@@ -155,7 +149,7 @@ def _fraction(p) -> Fraction:
 
 
 def interpolated_quantiles(df: DataFrame, value: str, probs, by=(), weight: str | None = None,
-                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           buckets: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1) among sorted values), exact.
 
     Returns (by, p, n, quantile).  Positions are computed in integers so that
@@ -168,7 +162,7 @@ def interpolated_quantiles(df: DataFrame, value: str, probs, by=(), weight: str
 
 
 def quantiles_from_counts(counts: DataFrame, value: str, probs, by=(),
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """:func:`interpolated_quantiles` over a (by, value, _c) count table."""
     by = list(by)
     ranked = ranked_counts(counts, value, by, buckets)
@@ -199,7 +193,7 @@ def quantiles_from_counts(counts: DataFrame, value: str, probs, by=(),
                       .alias("quantile")))
 
 
-def order_statistic(df: DataFrame, value: str, rank_expr, by=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def order_statistic(df: DataFrame, value: str, rank_expr, by=(), buckets: int | None = None) -> DataFrame:
     """The value at 0-based rank ``rank_expr(n)`` of each group; returns (by, n, value).
 
     ``rank_expr`` maps the group-size column to a rank column.
@@ -217,7 +211,7 @@ def order_statistic(df: DataFrame, value: str, rank_expr, by=(), buckets: int =
     return sizes.join(found, by).select(*by, "n", F.col("_value").alias(value))
 
 
-def row_ranks(df: DataFrame, order: str, tiebreak: str, by=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def row_ranks(df: DataFrame, order: str, tiebreak: str, by=(), buckets: int | None = None) -> DataFrame:
     """Add ``_rank``: the 0-based position of each row in its group ordered by (order, tiebreak).
 
     ``order`` is numeric and non-null; rows with equal ``order`` are ordered by

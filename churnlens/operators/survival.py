@@ -159,8 +159,8 @@ def concordance_index(df: DataFrame, duration: str = "duration", score: str = "s
                 .withColumn("_eq", F.sum("_w").over(w_eq))
                 .withColumn("_tot", F.sum("_w").over(w_all)))
     per = both.where(F.col("_ci").isNotNull())
-    conc = F.col("_ci") * ((F.col("_ge") - F.col("_eq")) + 0.5 * F.col("_eq"))
-    comp = F.col("_ci") * F.col("_tot")
+    conc = F.col("_ci").cast("double") * ((F.col("_ge") - F.col("_eq")) + 0.5 * F.col("_eq"))
+    comp = F.col("_ci").cast("decimal(19,0)") * F.col("_tot").cast("decimal(19,0)")
     out = per.agg(F.sum(comp).cast("long").alias("comparable"), F.sum(conc).cast("double").alias("concordant"))
     return out.select(F.coalesce("comparable", F.lit(0)).cast("long").alias("comparable"),
                       F.coalesce("concordant", F.lit(0.0)).alias("concordant"),

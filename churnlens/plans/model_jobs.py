@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.models import fleet
-from churnlens.models.churn_model import ChurnModel
+from churnlens.models.churn_model import fit_churn, input_names, with_churn_score
 from churnlens.operators import lifetimes as lt
 from churnlens.operators import metrics as mt
 from churnlens.plans import common
@@ -68,16 +69,16 @@ def early_churn_training_job(spark: SparkSession, features: DataFrame, output: s
     folds = lt.stratified_split(features, "quick_churn", test, seed).persist()
     train = folds.where(F.col("fold") == "train")
     holdout = folds.where(F.col("fold") == "test")
-    model = ChurnModel(params=params).fit(train, "quick_churn")
-    model.save(f"{output}/model")
-    names = spark.createDataFrame(list(enumerate(model.feature_names())), "position int, feature_name string")
+    model = fit_churn(train, **(params or {}))
+    model.write().overwrite().save(f"{output}/model")
+    names = spark.createDataFrame(list(enumerate(input_names(model))), "position int, feature_name string")
     write_lines(names, "feature_name", f"{output}/feature_names", order_by="position")
-    scored = model.predict_proba(holdout).withColumn("label", F.col("quick_churn"))
+    scored = with_churn_score(holdout, model).withColumn("label", F.col("quick_churn"))
     write_table(scored.select("account_id", "score", "label"), f"{output}/holdout_scores")
     scored = spark.read.parquet(f"{output}/holdout_scores")
     cm = mt.confusion_matrix(scored, 0.5)
     write_table(mt.classification_report(cm).coalesce(1), f"{output}/classification_report")
-    write_table(mt.roc_curve(scored).coalesce(1), f"{output}/roc_curve")
+    write_table(mt.roc_curve(scored), f"{output}/roc_curve")
     rk = mt.ranking_metrics(scored).withColumn("_k", F.lit(1))
     br = mt.brier_score(scored).withColumn("_k", F.lit(1))
     counts = folds.groupBy().agg(F.count_if(F.col("fold") == "train").alias("n_train"),
@@ -106,9 +107,10 @@ def train_segment_model_job(spark: SparkSession, features: DataFrame, output: st
         rows = rows.where(F.col("partner_id") == F.lit(partner_id))
     if state is not None:
         rows = rows.where(F.col("state") == F.lit(state))
-    model = ChurnModel(numeric, categorical, params).fit(rows, target)
-    model.save(f"{output}/model")
-    scored = model.predict_proba(rows).withColumn("label", F.col(target))
+    columns = {k: v for k, v in (("numeric", numeric), ("categorical", categorical)) if v}
+    model = fit_churn(rows, target, **columns, **(params or {}))
+    model.write().overwrite().save(f"{output}/model")
+    scored = with_churn_score(rows, model).withColumn("label", F.col(target))
     rk = mt.ranking_metrics(scored).withColumn("_k", F.lit(1))
     br = mt.brier_score(scored).withColumn("_k", F.lit(1))
     metrics = rk.join(br, "_k").select(F.col("n").cast("long").alias("n_train"), "auc_roc", "auc_pr", "brier")
@@ -131,15 +133,20 @@ def default_score_ts(clean: DataFrame) -> dt.datetime:
     """02:00 UTC on the first day after the latest clean activity month (a nightly run time)."""
     last = clean.agg(F.max("activity_month")).first()[0]
     nxt = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
-    return dt.datetime(nxt.year, nxt.month, nxt.day, 2, 0)
+    return dt.datetime(nxt.year, nxt.month, nxt.day, 2, 0, tzinfo=dt.timezone.utc)
+
+
+def in_utc(moment: dt.datetime) -> dt.datetime:
+    """A moment in UTC; one without a time zone is meant in UTC."""
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment.astimezone(dt.timezone.utc)
 
 
 def batch_scoring_job(spark: SparkSession, features: DataFrame, model_path: str, score_ts: dt.datetime,
                       output: str) -> DataFrame:
     """Score every account with a saved model; append-safe write partitioned by score date then partner."""
-    model = ChurnModel.load(model_path)
-    scored = model.predict_proba(features.select("account_id", *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES,
-                                                 "partner_id", "state"))
+    score_ts = in_utc(score_ts)
+    scored = with_churn_score(features.select("account_id", *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES,
+                                              "partner_id", "state"), PipelineModel.load(model_path))
     rows = scored.select("account_id", "partner_id", "state", F.lit(score_ts).alias("score_ts"), "score",
                          F.lit(None).cast("int").alias("label"),
                          F.col("total_deposit_log").alias("feature_total_deposit_log"))
@@ -209,7 +216,6 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("target_col", T.StringType()), T.StructField("run_id", T.StringType()),
     T.StructField("n_train", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("auc_roc", T.DoubleType()), T.StructField("model", T.StringType()),
-    T.StructField("model_path", T.StringType()),
 ])
 
 
@@ -220,7 +226,8 @@ def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes:
     Training rows are selected by segment key (not by config query text); the
     target is the config's target column.  With ``flags`` only segments flagged
     for retraining are trained and the others are recorded as 'not_flagged'.
-    Oversized segments go to the distributed MLlib pipeline.
+    A model is fitted on at most about ``FIT_ROWS`` accounts of its segment,
+    chosen by a hash; n_train tells how many.
     """
     rid = run_id()
     cfg = configs.dropDuplicates(["partner_id", "state"]).select("partner_id", "state", "target_col")
@@ -236,39 +243,28 @@ def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes:
                     .withColumn("__target", F.when(F.col("target_col") == "churned", F.col("_ch"))
                                 .when(F.col("target_col") == "quick_churn", F.col("_qc")).cast("double")))
     sizes = rows.groupBy("partner_id", "state").count()
-    big = [(r["partner_id"], r["state"]) for r in sizes.where(F.col("count") > fleet.FLEET_MAX_ROWS).collect()]
     numeric, categorical = lt.NUMERIC_FEATURES, lt.CATEGORICAL_FEATURES
-    small_rows = rows
-    for p, s in big:
-        small_rows = small_rows.where(~((F.col("partner_id") == p) & (F.col("state") == s)))
+    place = F.pmod(F.xxhash64("account_id"), F.lit(1 << 30))
+    chosen = (rows.join(sizes, ["partner_id", "state"]).where(place * F.col("count") < (1 << 30) * fleet.FIT_ROWS)
+                  .select("partner_id", "state", "target_col", "__target", *numeric, *categorical))
 
     def train(pdf):
         return fleet.train_group(pdf, numeric, categorical, params, rid)
 
-    trained = (small_rows.select("partner_id", "state", "target_col", "__target", *numeric, *categorical)
-               .groupBy("partner_id", "state").applyInPandas(train, REGISTRY_SCHEMA))
-    parts = [trained]
-    for p, s in big:
-        seg_rows = rows.where((F.col("partner_id") == p) & (F.col("state") == s))
-        path = f"{registry}_models/{rid}/{p}/{s}"
-        model = ChurnModel(numeric, categorical, params).fit(seg_rows, "__target")
-        model.save(path)
-        auc = mt.ranking_metrics(model.predict_proba(seg_rows).withColumn("label", F.col("__target"))) \
-            .first()["auc_roc"]
-        parts.append(spark.createDataFrame(
-            [(p, s, seg_rows.first()["target_col"], rid, seg_rows.count(), "trained", auc, None, path)],
-            REGISTRY_SCHEMA))
+    # A fit takes seconds of one core whatever the size of its rows, so segments are dealt out by number, not by bytes.
+    tasks = max(spark.sparkContext.defaultParallelism, min(cfg.count(), 10_000))
+    parts = [chosen.repartition(tasks, "partner_id", "state").groupBy("partner_id", "state").applyInPandas(train, REGISTRY_SCHEMA)]
     # Configured segments without any training row.
     empty = cfg.join(sizes, ["partner_id", "state"], "left_anti").select(
         "partner_id", "state", "target_col", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("n_train"),
         F.lit("no_rows").alias("status"), F.lit(None).cast("double").alias("auc_roc"),
-        F.lit(None).cast("string").alias("model"), F.lit(None).cast("string").alias("model_path"))
+        F.lit(None).cast("string").alias("model"))
     parts.append(empty)
     if skipped is not None:
         parts.append(skipped.select(
             "partner_id", "state", "target_col", F.lit(rid).alias("run_id"), F.lit(None).cast("long").alias("n_train"),
             F.lit("not_flagged").alias("status"), F.lit(None).cast("double").alias("auc_roc"),
-            F.lit(None).cast("string").alias("model"), F.lit(None).cast("string").alias("model_path")))
+            F.lit(None).cast("string").alias("model")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -305,21 +301,18 @@ def segment_batch_scoring_job(spark: SparkSession, features: DataFrame, registry
                               output: str) -> DataFrame:
     """Score each account with its own segment's latest model and write by score date and partner."""
     registry = spark.read.parquet(registry_path)
-    models = latest_models(registry).select("partner_id", "state", "model", "model_path")
+    models = latest_models(registry).select("partner_id", "state", "model")
     feats = features.select("account_id", "partner_id", "state", *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES)
-    fleet_models = models.where(F.col("model").isNotNull())
-    scored = (feats.groupBy("partner_id", "state")
-                   .cogroup(fleet_models.groupBy("partner_id", "state"))
-                   .applyInPandas(fleet.score_group, "account_id long, partner_id string, state string, "
-                                                     "score double, feature_total_deposit_log double"))
-    parts = [scored]
-    for r in models.where(F.col("model_path").isNotNull()).collect():
-        seg = feats.where((F.col("partner_id") == r["partner_id"]) & (F.col("state") == r["state"]))
-        parts.append(ChurnModel.load(r["model_path"]).predict_proba(seg).select(
-            "account_id", "partner_id", "state", "score", F.col("total_deposit_log").alias("feature_total_deposit_log")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    score_ts = in_utc(score_ts)
+    # A large segment is scored in shares, each with its own copy of the model.
+    shares = (feats.groupBy("partner_id", "state").count()
+                   .select("partner_id", "state", F.ceil(F.col("count") / fleet.SCORE_ROWS).cast("int").alias("shares")))
+    models = models.join(shares.toDF("partner_id", "state", "shares"), ["partner_id", "state"]).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    feats = feats.join(shares, ["partner_id", "state"]).withColumn("share", F.pmod(F.xxhash64("account_id"), F.col("shares")).cast("int"))
+    keys = ["partner_id", "state", "share"]
+    out = (feats.groupBy(*keys).cogroup(models.groupBy(*keys))
+                .applyInPandas(fleet.score_group, "account_id long, partner_id string, state string, "
+                                                  "score double, feature_total_deposit_log double"))
     rows = out.select("account_id", "partner_id", "state", F.lit(score_ts).alias("score_ts"), "score",
                       F.lit(None).cast("int").alias("label"), "feature_total_deposit_log")
     write_partitioned(rows.withColumn("score_date", F.to_date("score_ts")), output, ["score_date", "partner_id"])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from churnlens.operators import metrics as mt
 from churnlens.operators import monitoring as mon
 from churnlens.operators.calibration import apply_calibration, fit_isotonic
-from churnlens.operators.drift import compressed_reference, drift_by
+from churnlens.operators.drift import drift_by, in_cells, reference_cells
 from churnlens.plans import common
-from churnlens.session import job, run_id, work_path
+from churnlens.session import job, materialize, run_id, work_path
 from churnlens.sources import append_metrics, write_table
 
 # DuckDB statement of the Brier score of labelled stored scores.
@@ -141,23 +141,21 @@ def segment_metrics(spark: SparkSession, data_dir: str, snapshot=None) -> DataFr
 
 
 def model_health_check_job(spark: SparkSession, scores: DataFrame, ref_counts: DataFrame, log_path: str,
-                           snapshot=None) -> tuple[DataFrame, DataFrame]:
-    """Weekly health check: headline row appended to the metrics log, plus per-segment drift.
+                           snapshot=None) -> DataFrame:
+    """Weekly health check: the headline row, which is also appended to the metrics log.
 
     Raises ``ValueError`` when the window holds no labelled prediction.
     """
-    headline = mon.model_health_check(scores, ref_counts, snapshot)
+    headline = materialize(mon.model_health_check(scores, ref_counts, snapshot))
     append_metrics(headline, log_path)
-    return headline, mon.segment_drift(scores, ref_counts, snapshot)
+    return headline
 
 
 @job
 def model_health_check(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
-    """The headline health row for the snapshot (default 2025-10-01), logged to a fresh metrics log."""
-    log = work_path(spark, "metrics_log", run_id())
-    headline, _ = model_health_check_job(spark, _scores(spark, data_dir),
-                                         common.deposit_reference(spark, data_dir), log, snapshot)
-    return headline
+    """The headline health row for the snapshot (default 2025-10-01), added to the metrics log of the data folder."""
+    log = work_path(spark, "metrics_log", common.data_tag(data_dir))
+    return model_health_check_job(spark, _scores(spark, data_dir), common.deposit_reference(spark, data_dir), log, snapshot)
 
 
 @job
@@ -168,16 +166,19 @@ def segment_drift_report(spark: SparkSession, data_dir: str, snapshot=None) -> D
 
 @job
 def approx_segment_drift(spark: SparkSession, data_dir: str, snapshot=None, points: int = 1000) -> DataFrame:
-    """Per-segment drift against a reference compressed to at most ``points`` weighted values.
+    """Per-segment drift with both samples brought to at most ``points`` values of the reference.
 
     The compressed reference has a fixed size whatever the sample size, so every
     reference-side step of the drift is bounded for thousands of segments.
     """
-    ref = compressed_reference(common.deposit_reference(spark, data_dir), points)
+    ref = common.deposit_reference(spark, data_dir)
+    cells = reference_cells(ref, points)
+    ref = in_cells(ref, "value", cells).groupBy("value").agg(F.sum("_c").alias("_c"))
     s = mon._as_date(snapshot)
     win = mon.labelled_window(_scores(spark, data_dir), s) \
         .where(F.col("partner_id").isNotNull() & F.col("state").isNotNull())
-    d = drift_by(win.select("partner_id", "state", "feature_total_deposit_log"), ref,
+    win = in_cells(win.select("partner_id", "state", "feature_total_deposit_log"), "feature_total_deposit_log", cells)
+    d = drift_by(win, ref,
                  "feature_total_deposit_log", ["partner_id", "state"], 10)
     return d.select(F.lit(s).alias("snapshot"), "partner_id", "state", "n_current",
                     F.col("kl").alias("psi_total_deposit_log"))

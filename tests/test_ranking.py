@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles against NumPy, on both the single-task and the bucketed path."""
+"""Exact ranks and quantiles against NumPy, with few and with many ranges of values."""
 
 import numpy as np
 import pytest
@@ -6,11 +6,10 @@ import pytest
 from churnlens.operators import ranking
 
 
-@pytest.fixture(params=["single_task", "bucketed"])
+@pytest.fixture(params=["few_ranges", "many_ranges"])
 def path(request, monkeypatch):
-    if request.param == "bucketed":
-        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-        monkeypatch.setattr(ranking, "DEFAULT_BUCKETS", 8)
+    if request.param == "many_ranges":
+        monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
     return request.param
 
 
