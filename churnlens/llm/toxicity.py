@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import fold, read
+from churnlens.llm.tables import counted, fold, read
 from churnlens.llm.words import slices
+from churnlens.session import materialize
 
 #: Labelled documents from which the lexicon is learned (about).
 SAMPLE_DOCUMENTS = 20_000
@@ -123,7 +124,7 @@ def learn_toxicity(labelled: DataFrame, exceptions: set[str] = frozenset(), samp
     """
     labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     share = sample / max(sample, labelled.count())
-    labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["text"])
+    labelled = materialize(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["text"]))
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     weights = _candidates(labelled, toxic, clean)
@@ -194,6 +195,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of all documents, learned from the labels of four fifths of them; held_out marks the others."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic")
+    labels = counted(read(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic"), row_bytes=24)
     model = learn_toxicity(docs.join(labels, "doc_id"))
     return score_toxicity(docs.select("doc_id", (fold(5) == 0).alias("held_out"), "text"), model).select("doc_id", "held_out", "score", "predicted", "weight")
