@@ -24,6 +24,8 @@ LEADER_ROUNDS = 2
 #: threshold agree in 102 on average, and miss the limit once in 10,000 times; pairs that share half agree in 75.
 SKETCHED, AGREEING = 120, 87
 _EVEN = 0x5555555555555555
+#: 64-bit numbers in which a text's shingles are counted by parity.
+PARITY_WORDS = 16
 
 
 def tune_bands(registers: int, similarity: float = SIMILARITY, recall: float = 0.99) -> tuple[int, int]:
@@ -54,12 +56,21 @@ def _agreeing() -> Column:
     return SKETCHED - sum((F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_EVEN))) for x in differ), F.lit(0))
 
 
+def _may_be_similar(similarity: float) -> Column:
+    """Whether two sets could be similar by their parities, which differ in no more bits than the sets have unshared items.
+
+    Never false for a similar pair.
+    """
+    differ = sum((F.bit_count(F.get("parity", i).bitwiseXOR(F.get("_parity", i))) for i in range(PARITY_WORDS)), F.lit(0))
+    return differ * (1 + similarity) <= (1 - similarity) * (F.col("n") + F.col("_n")) + 1e-6
+
+
 def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
-    """(id, grams) of (id, text): the distinct shingles of each text as 32-bit hashes."""
+    """(id, grams, n, parity) of (id, text): the distinct shingles of each text as 32-bit hashes, their number, and its parity by hash."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -68,9 +79,14 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
             both = np.unique((owner << np.uint64(32)) | (found >> np.uint64(32)))
             ends = np.searchsorted(both, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(32))
             values = (both & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(values, ends, pa.int32())], ["id", "grams"])
+            bits = 64 * PARITY_WORDS
+            slot = (both >> np.uint64(32)) * np.uint64(bits) + both % np.uint64(bits)
+            odd = (np.bincount(slot.astype(np.int64), minlength=batch.num_rows * bits) & 1).astype(np.uint8)
+            parity = lists(np.packbits(odd, bitorder="little").view(np.int64), PARITY_WORDS * np.arange(batch.num_rows + 1), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(values, ends, pa.int32()), pa.array(np.diff(ends).astype(np.int32)), parity],
+                                             ["id", "grams", "n", "parity"])
 
-    return texts.select("id", "text").mapInArrow(grams, "id long, grams array<int>")
+    return texts.select("id", "text").mapInArrow(grams, "id long, grams array<int>, n int, parity array<long>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -110,9 +126,12 @@ def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFram
             other = now.groupBy("key").agg(leader.alias("_l")).select("key", "_l.*")
         else:
             sizes = now.groupBy("key", "component").count()
-            main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("_main"), F.count(F.lit(1)).alias("n"))
-            other = (now.join(main.where("n > 1"), "key").where("component <> _main")
-                        .select("key", F.col("id").alias("_id"), F.col("component").alias("_component"), F.col("words").alias("_words"), F.col("sketch").alias("_sketch")))
+            main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("_parts"))
+            now = materialize(now.join(counted(main.where("_parts > 1").drop("_parts"), row_bytes=24), "key").join(sets.drop("grams"), "id"))
+            other = now.where("component <> main").drop("main")
+            other = other.select("key", *(F.col(c).alias(f"_{c}") for c in other.columns if c != "key"))
+            # a pair outside the main component is met from both sides, and one is enough
+            close &= ((F.col("component") == F.col("main")) | (F.col("id") < F.col("_id"))) & _may_be_similar(similarity)
         pairs = now.join(other, "key").where((F.col("component") != F.col("_component")) & close)
         if step == 0:
             pairs = pairs.groupBy("id").agg(F.min(F.struct("order", "_id")).alias("_l")).select("id", "_l._id")
