@@ -90,13 +90,17 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets are similar: their exact Jaccard similarity is at least ``similarity``."""
-    pairs = counted(pairs, row_bytes=32)
+    """Components (a, b) to join: those of pairs of sets whose exact Jaccard similarity is at least ``similarity``.
+
+    ``pairs`` has a and b, the ids of two sets, and component_a and component_b.
+    """
+    pairs = counted(pairs, row_bytes=48)
     others = counted(pairs.select(F.col("b").alias("id")).distinct(), row_bytes=16)
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("_a")).join(pairs, "a")
     right = sets.join(others, "id").select(F.col("id").alias("b"), F.col("grams").alias("_b"))
     both = F.size(F.array_intersect("_a", "_b"))
-    return left.join(right, "b").where(both >= similarity * (F.size("_a") + F.size("_b") - both)).select("a", "b")
+    return left.join(right, "b").where(both >= similarity * (F.size("_a") + F.size("_b") - both)).select(
+        F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct()
 
 
 def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float = SIMILARITY) -> DataFrame:
@@ -134,8 +138,9 @@ def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFram
             close &= ((F.col("component") == F.col("main")) | (F.col("id") < F.col("_id"))) & _may_be_similar(similarity)
         pairs = now.join(other, "key").where((F.col("component") != F.col("_component")) & close)
         if step == 0:
-            pairs = pairs.groupBy("id").agg(F.min(F.struct("order", "_id")).alias("_l")).select("id", "_l._id")
-        pairs = materialize(pairs.select(F.col("id").alias("a"), F.col("_id").alias("b")).distinct())
+            pairs = pairs.groupBy("id").agg(F.min(F.struct("order", "_id")).alias("_l")).select("id", "_l._id", F.col("id").alias("component"), F.col("_l._id").alias("_component"))
+        pairs = materialize(pairs.select(F.col("id").alias("a"), F.col("_id").alias("b"), F.col("component").alias("component_a"),
+                                         F.col("_component").alias("component_b")).distinct())
         if groups is not None and pairs.isEmpty():
             continue
         found = materialize(similar_pairs(pairs, sets, similarity))
