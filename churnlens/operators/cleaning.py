@@ -22,9 +22,10 @@ from churnlens.functions import (
     first_activity,
     month_index,
     nan_to_null,
+    nonfinite_to_null,
     signed_log1p,
 )
-from churnlens.operators.ranking import order_statistic
+from churnlens.operators.ranking import order_statistic, ranked_counts, value_counts, values_at_ranks
 
 AMOUNTS = ["total_deposit", "total_handle", "total_ngr"]
 RAW_COLUMNS = [
@@ -142,6 +143,17 @@ def first_date_imputation(active: DataFrame) -> DataFrame:
         "account_id", "activity_month", "ftd_date", "qp_date", "ftd_imputed", "qp_imputed")
 
 
+def missing_first_deposit(active: DataFrame) -> DataFrame:
+    """Rows of registered accounts without a first-deposit date, with the month that could fill it.
+
+    first_deposit_month is null where the account never deposited.
+    """
+    month = F.min(F.when(F.col("total_deposit") > 0, F.col("activity_month"))).over(_account())
+    return (drop_pre_registration(active.withColumn("first_deposit_month", month))
+            .where(F.col("ftd_date").isNull())
+            .select("account_id", "activity_month", "qp_date", "total_deposit", "total_handle", "first_deposit_month"))
+
+
 def months_active(df: DataFrame) -> DataFrame:
     """Add tenure: calendar months from the earlier of first deposit and first bet."""
     first = first_activity("ftd_date", "qp_date")
@@ -204,6 +216,28 @@ def winsorize_caps(df: DataFrame, columns=("total_deposit", "total_handle"), upp
                         F.col("n_capped").cast("long")))
 
 
+def winsorize(df: DataFrame, columns=tuple(AMOUNTS), lower: float = 0.01, upper: float = 0.01) -> DataFrame:
+    """Limit each column to its order statistics x(floor(lower * n) + 1) and x(n - floor(upper * n)).
+
+    Infinite values and NaN become null first, and nulls stay null.  Only the two
+    limits of each column are gathered.
+    """
+    low, high = (Fraction(str(p)).limit_denominator(10**9) for p in (lower, upper))
+    finite = df.withColumns({c: nonfinite_to_null(c) for c in columns})
+    long = (finite.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("_cv"))
+                  .select("_cv.*").where(F.col("value").isNotNull()))
+    counts = value_counts(long, "value", ["column_name"])
+    n = F.col("_n")
+    ranks = [F.floor(n * low.numerator / low.denominator), n - F.floor(n * high.numerator / high.denominator) - 1]
+    ends = (counts.groupBy("column_name").agg(F.sum("_c").alias("_n"))
+                  .select("column_name", F.posexplode(F.array(*[r.cast("long") for r in ranks])).alias("_k", "_rank")))
+    found = values_at_ranks(ranked_counts(counts, "value", ["column_name"]), "value", ends, ["column_name"], "_k")
+    limits = found.groupBy("column_name").agg(F.min("_value"), F.max("_value")).collect()
+    return finite.withColumns({
+        c: F.when(F.col(c) < least, F.lit(least)).when(F.col(c) > most, F.lit(most)).otherwise(F.col(c))
+        for c, least, most in limits})
+
+
 def apply_caps(df: DataFrame, caps: dict[str, float]) -> DataFrame:
     """Cap columns at the given values; nulls stay null (``least`` would turn them into the cap)."""
     out = df

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import has_amount, month_index, signed_log1p
@@ -42,6 +42,63 @@ def account_lifetimes(clean: DataFrame, snapshot=None, gap: int = 3, quick: int
                .withColumn("quick_churn", ((F.col("churned") == 1) & (F.col("duration") <= quick)).cast("int")))
 
 
+def activity_spells(clean: DataFrame, gap: int = 3) -> DataFrame:
+    """One row per account and spell: a run of active months without ``gap`` or more silent months in between.
+
+    A spell has ended when a later one follows, or when the latest month of all
+    rows is ``gap`` or more months after it.
+    """
+    by_month = Window.partitionBy("account_id").orderBy("activity_month")
+    silent = month_index("activity_month") - month_index(F.lag("activity_month").over(by_month)) - 1
+    starts = F.when(F.col("_silent") >= gap, 1).otherwise(0)
+    spells = (clean.select("account_id", "activity_month", "total_deposit", "total_ngr", silent.cast("int").alias("_silent"))
+                   .withColumn("spell", (F.sum(starts).over(by_month) + 1).cast("int"))
+                   .groupBy("account_id", "spell")
+                   .agg(F.min("activity_month").alias("start_month"), F.max("activity_month").alias("end_month"),
+                        F.count(F.lit(1)).alias("active_months"), F.min_by("_silent", "activity_month").alias("silent_before"),
+                        F.sum("total_deposit").alias("deposit"), F.sum("total_ngr").alias("ngr")))
+    later = F.lead("spell").over(Window.partitionBy("account_id").orderBy("spell")).isNotNull()
+    over = month_index(F.lit(snapshot_month(clean))) - month_index("end_month") >= gap
+    return spells.withColumn("ended", (later | over).cast("int"))
+
+
+def cohort_value_curves(clean: DataFrame) -> DataFrame:
+    """Revenue per acquired account by first active month and months since, up to the latest month of all rows.
+
+    ngr_per_account adds up the revenue of all months so far; months without
+    activity have a row too.
+    """
+    first = clean.groupBy("account_id").agg(F.min("activity_month").alias("cohort"))
+    since = (month_index("activity_month") - month_index("cohort")).cast("int")
+    seen = (clean.join(first, "account_id").groupBy("cohort", since.alias("months_since"))
+                 .agg(F.count(F.lit(1)).alias("active_accounts"), F.sum("total_ngr").alias("ngr")))
+    months = F.sequence(F.lit(0), (month_index(F.lit(snapshot_month(clean))) - month_index("cohort")).cast("int"))
+    grid = (first.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts"))
+                 .select("cohort", F.explode(months).alias("months_since"), "accounts"))
+    so_far = F.sum("ngr").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return (grid.join(seen, ["cohort", "months_since"], "left").fillna(0, ["active_accounts", "ngr"])
+                .withColumn("ngr_per_account", so_far / F.col("accounts")))
+
+
+def monthly_churn_panel(clean: DataFrame, gap: int = 3) -> DataFrame:
+    """Each active month with the account's history up to it, and whether ``gap`` silent months followed.
+
+    churn_next_3 is null where those months are not over yet.
+    """
+    at = month_index("activity_month")
+    by_month = Window.partitionBy("account_id").orderBy(at)
+    recent, earlier = by_month.rangeBetween(-2, 0), by_month.rangeBetween(-5, -3)
+    silent = F.count(F.lit(1)).over(by_month.rangeBetween(1, gap)) == 0
+    return clean.select(
+        "account_id", "activity_month", "months_active", "activity_frequency",
+        (at - F.lag(at).over(by_month)).cast("int").alias("months_since_previous"),
+        F.count(F.lit(1)).over(by_month.rangeBetween(-5, 0)).cast("int").alias("active_months_6"),
+        F.sum("total_deposit").over(recent).alias("deposit_3"), F.sum("total_handle").over(recent).alias("handle_3"),
+        F.sum("total_ngr").over(recent).alias("ngr_3"),
+        F.coalesce(F.sum("total_deposit").over(earlier), F.lit(0.0)).alias("deposit_prev_3"),
+        F.when(at + gap <= month_index(F.lit(snapshot_month(clean))), silent.cast("int")).alias("churn_next_3"))
+
+
 def first_rows(clean: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns of each account's earliest row, via a partial ``min_by`` aggregate."""
     first = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("activity_month"))

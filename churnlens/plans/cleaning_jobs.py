@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import cleaning, profiling
+from churnlens.operators import cleaning, lifetimes, profiling
 from churnlens.operators.lifetimes import CATEGORICAL_FEATURES, account_lifetimes, account_segments
 from churnlens.plans import common
 from churnlens.schemas import REQUIRED
-from churnlens.session import job, run_id, work_path
+from churnlens.session import job, materialize, run_id, work_path
 from churnlens.sources import tables, write_table
 
 RAW_AMOUNTS = ["total_deposit", "total_handle", "total_ngr"]
@@ -90,6 +90,37 @@ def winsorize_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.winsorize_caps(stages.uncapped)
 
 
+@job
+def winsorized_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly money limited at both tails, on the rows just before capping."""
+    stages = cleaning.cleaning_stages(common.raw_activity(spark, data_dir), caps={})
+    return cleaning.winsorize(materialize(stages.uncapped.select("account_id", "activity_month", *RAW_AMOUNTS)))
+
+
+@job
+def missing_first_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active rows without a first-deposit date, to tell lost dates from players who never deposited."""
+    return cleaning.missing_first_deposit(cleaning.cleaning_stages(common.raw_activity(spark, data_dir), caps={}).inactive)
+
+
+@job
+def activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's runs of activity, split where it fell silent for three months or more."""
+    return lifetimes.activity_spells(common.clean_activity(spark, data_dir))
+
+
+@job
+def cohort_value_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue per acquired account, by cohort and months since."""
+    return lifetimes.cohort_value_curves(common.clean_activity(spark, data_dir))
+
+
+@job
+def monthly_churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per account and active month, without knowledge of later months."""
+    return lifetimes.monthly_churn_panel(common.clean_activity(spark, data_dir))
+
+
 def clean_player_activity_job(spark: SparkSession, raw_path: str, output: str, fmt: str = "parquet") -> DataFrame:
     """The cleaning job: typed read, key validation, clean, write (overwrite) and stage counts.
 

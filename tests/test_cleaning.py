@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from churnlens.operators import cleaning
+from churnlens.operators import cleaning, lifetimes
 from churnlens.schemas import PLAYER_MONTHS
 
 D = dt.date
@@ -71,3 +71,39 @@ def test_clean_job_funnel_is_monotone(spark):
     stages = cleaning.cleaning_stages(frame(spark, rows))
     counts = [r.rows for r in cleaning.cleaning_funnel(stages).orderBy("stage_order").collect()]
     assert counts == [5, 4, 4, 3, 2, 1]
+
+
+def test_amounts_are_limited_at_both_tails(spark):
+    values = [*map(float, range(1, 201)), float("inf"), float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "total_ngr double")
+    out = [r[0] for r in cleaning.winsorize(df, ["total_ngr"]).collect()]
+    assert out.count(None) == 3
+    assert sorted(v for v in out if v is not None) == [3.0, 3.0, *map(float, range(3, 199)), 198.0, 198.0]
+
+
+def test_missing_first_deposit_tells_lost_dates_from_none(spark):
+    jan, feb = D(2023, 2, 1), D(2023, 3, 1)
+    rows = [row(1, jan, dep=0.0, ftd=None), row(1, feb, ftd=None), row(2, jan, dep=0.0, ftd=None), row(3, jan, ftd=None, reg=None), row(4, jan)]
+    out = {(r.account_id, r.activity_month): r.first_deposit_month for r in cleaning.missing_first_deposit(frame(spark, rows)).collect()}
+    assert out == {(1, jan): feb, (1, feb): feb, (2, jan): None}
+
+
+def test_three_silent_months_split_spells(spark):
+    rows = [row(1, D(2023, 9, 1)), row(1, D(2023, 12, 1)), row(1, D(2024, 4, 1)), row(2, D(2024, 2, 1), ngr=None)]
+    out = lifetimes.activity_spells(frame(spark, rows)).orderBy("account_id", "spell").collect()
+    assert [tuple(r) for r in out] == [
+        (1, 1, D(2023, 9, 1), D(2023, 12, 1), 2, None, 20.0, 2.0, 1), (1, 2, D(2024, 4, 1), D(2024, 4, 1), 1, 3, 10.0, 1.0, 0),
+        (2, 1, D(2024, 2, 1), D(2024, 2, 1), 1, None, 10.0, None, 0)]
+
+
+def test_cohort_curves_have_silent_months(spark):
+    rows = [row(1, D(2023, 1, 1)), row(1, D(2023, 3, 1)), row(2, D(2023, 1, 1), ngr=None)]
+    out = lifetimes.cohort_value_curves(frame(spark, rows)).orderBy("months_since").collect()
+    assert [tuple(r)[1:] for r in out] == [(0, 2, 2, 1.0, 0.5), (1, 2, 0, 0.0, 0.5), (2, 2, 1, 1.0, 1.0)]
+
+
+def test_churn_panel_knows_only_the_past(spark):
+    rows = cleaning.months_active(cleaning.activity_frequency(frame(spark, [row(1, D(2023, m, 1)) for m in (1, 2, 7)])))
+    out = lifetimes.monthly_churn_panel(rows).orderBy("activity_month").collect()
+    assert [tuple(r)[4:] for r in out] == [
+        (None, 1, 10.0, 10.0, 1.0, 0.0, 0), (1, 2, 20.0, 20.0, 2.0, 0.0, 1), (5, 2, 10.0, 10.0, 1.0, 10.0, None)]
