@@ -110,8 +110,8 @@ def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFram
     ids and returns their (id, text).  Texts with a common key are in one bucket.
 
     Not all pairs of a bucket are compared: each text first meets a leader of its
-    bucket, and in later rounds other leaders from components that it isn't in
-    yet.  Then the pairs that could still join two components are compared, all of
+    bucket, and in later rounds a member of the bucket's largest component, if it
+    isn't in that yet.  As each bucket names another member, a text meets many.  Then the pairs that could still join two components are compared, all of
     them, so the groups are those that all pairs would give.
     """
     bands = units.select("id", "words", "sketch", F.explode("keys").alias("key"))
@@ -125,7 +125,12 @@ def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFram
         now = members.select("*", F.col("id").alias("component")) if groups is None else (
             members.join(counted(groups, row_bytes=24), "id", "left").withColumn("component", F.coalesce("component", "id")))
         if step < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64(F.lit(step), F.col("id")).alias("order"), F.col("id").alias("_id"),
+            order = F.xxhash64("id")
+            if groups is not None:  # a member of the bucket's largest component, another one in each bucket
+                sizes = counted(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), row_bytes=16)
+                now = now.join(sizes, "component", "left")
+                order = F.struct(-F.coalesce("size", F.lit(1)), F.xxhash64(F.lit(step), "key", "id"))
+            leader = F.min(F.struct(order.alias("order"), F.col("id").alias("_id"),
                                     F.col("component").alias("_component"), F.col("words").alias("_words"), F.col("sketch").alias("_sketch")))
             other = now.groupBy("key").agg(leader.alias("_l")).select("key", "_l.*")
         else:
