@@ -11,11 +11,15 @@ small broadcast correction table.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.session import materialize
+
 
 def fit_isotonic(window: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """(score, n, mean_label, calibrated): the non-decreasing least-squares fit at each distinct score."""
@@ -47,3 +51,47 @@ def apply_calibration(scores: DataFrame, table: DataFrame, score: str = "score")
         .transform(scores.withColumn("_s", F.col(score))).withColumn("_bucket", F.col("_b").cast("int"))
     return (bucketed.join(F.broadcast(lookup), "_bucket", "left")
                     .drop("_b", "_bucket", "_s"))
+
+
+#: Score ranges that are pooled on their own before a group's ranges meet.
+RANGES = 1000
+
+
+def pool_violators(total: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The block of each of the ordered points, so that means of blocks rise strictly."""
+    sums, counts, starts = [], [], []
+    for i, (t, c) in enumerate(zip(total.tolist(), n.tolist(), strict=True)):
+        start = i
+        while sums and sums[-1] * c >= t * counts[-1]:
+            t, c, start = t + sums.pop(), c + counts.pop(), starts.pop()
+        sums.append(t)
+        counts.append(c)
+        starts.append(start)
+    return np.repeat(np.arange(len(starts)), np.diff([*starts, len(n)]))
+
+
+def isotonic_by(window: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """(by, score, n, mean_label, calibrated): the non-decreasing least-squares fit of each group.
+
+    Violators are pooled inside narrow ranges of scores first, and then among the
+    blocks that are left.  The order of pooling doesn't change the fit, and no task
+    gets all scores of a large group.
+    """
+    points = (window.where(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("score"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("total"))
+                    .withColumn("part", F.floor(F.col("score") * RANGES)))
+    keys = ", ".join(f"{c} {t}" for c, t in window.select(*by).dtypes)
+
+    def within(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("score")
+        return pdf.assign(block=pdf["score"].groupby(pool_violators(pdf["total"].to_numpy(), pdf["n"].to_numpy())).transform("min"))
+
+    def among(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("block")
+        groups = pdf.groupby(pool_violators(pdf["total"].to_numpy(), pdf["n"].to_numpy()))
+        return pdf.assign(calibrated=groups["total"].transform("sum") / groups["n"].transform("sum"))[[*by, "block", "calibrated"]]
+
+    local = materialize(points.groupBy(*by, "part").applyInPandas(within, f"{keys}, score double, n long, total double, part long, block double"))
+    blocks = local.groupBy(*by, "block").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    fitted = blocks.groupBy(*by).applyInPandas(among, f"{keys}, block double, calibrated double")
+    return local.join(fitted, [*by, "block"]).select(*by, "score", "n", (F.col("total") / F.col("n")).alias("mean_label"), "calibrated")

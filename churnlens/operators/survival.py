@@ -197,3 +197,22 @@ def median_month(curve: DataFrame, by=()) -> DataFrame:
 def log_minus_log(x: float) -> float:
     """ln(-ln x), the transform behind the confidence band (for tests and reports)."""
     return math.log(-math.log(x))
+
+
+def value_forecast(accounts: DataFrame, km: DataFrame, horizon: int = 12) -> DataFrame:
+    """Expected revenue of each remaining account over the next ``horizon`` months.
+
+    ``accounts`` has account_id, duration, churned and ngr.  expected_months sums the
+    chance to stay for each month ahead, given the account stayed until now; the
+    table of these sums has one row per month of the calendar, and is broadcast.
+    An account without known revenue gets null.
+    """
+    left = accounts.where(F.col("churned") == 0)
+    top = int(accounts.agg(F.max("duration")).first()[0] or 0)
+    ahead = Window.orderBy("month").rowsBetween(1, horizon)
+    months = survival_curve(km, top + horizon).select(
+        F.col("month").alias("duration"), (F.sum("survival_prob").over(ahead) / F.col("survival_prob")).alias("expected_months"))
+    monthly = F.col("ngr") / (F.col("duration") + 1)
+    return left.join(F.broadcast(months), "duration").select(
+        "account_id", F.col("duration").cast("int").alias("duration"), monthly.alias("monthly_ngr"), "expected_months",
+        (monthly * F.col("expected_months")).alias("value_12m"))

@@ -13,6 +13,7 @@ from churnlens.models import fleet
 from churnlens.models.churn_model import fit_churn, input_names, with_churn_score
 from churnlens.operators import lifetimes as lt
 from churnlens.operators import metrics as mt
+from churnlens.operators.inputs import model_input_check as check_inputs
 from churnlens.plans import common
 from churnlens.plans.monitoring_jobs import health_flags
 from churnlens.session import job, run_id, work_path
@@ -59,6 +60,13 @@ def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+@job
+def model_input_check(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Missing, infinite and unseen model inputs of accounts that started at ``cutoff`` or later."""
+    months = common.account_lifetimes(spark, data_dir).select("account_id", "first_month")
+    return check_inputs(common.first_month_features(spark, data_dir).drop("first_month").join(months, "account_id"), cutoff)
+
+
 def early_churn_training_job(spark: SparkSession, features: DataFrame, output: str, params: dict | None = None,
                              seed: int = 42, test: float = 0.2) -> DataFrame:
     """Train on a stratified 80% of accounts, report holdout quality, save model and side tables.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import metrics as mt
 from churnlens.operators import monitoring as mon
-from churnlens.operators.calibration import apply_calibration, fit_isotonic
+from churnlens.operators.calibration import apply_calibration, fit_isotonic, isotonic_by
 from churnlens.operators.drift import drift_by, in_cells, reference_cells
 from churnlens.plans import common
 from churnlens.session import job, materialize, run_id, work_path
@@ -262,6 +262,19 @@ def score_recalibration(spark: SparkSession, data_dir: str, snapshot=None) -> Da
     return score_recalibration_job(spark, _scores(spark, data_dir), out, snapshot)
 
 
+@job
+def segment_calibration(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
+    """A monotone correction for each segment whose calibration error is above the limit, stored in order of segments."""
+    win = materialize(mon.labelled_window(_scores(spark, data_dir), snapshot).dropna(subset=mon.SEGMENT)
+                         .select(*mon.SEGMENT, "score", "label"))
+    errors = mt.expected_calibration_error(win, 10, mon.SEGMENT).select(*mon.SEGMENT, "ece").where(F.col("ece") > mon.ECE_LIMIT + 1e-9)
+    errors = materialize(errors)
+    table = isotonic_by(win.join(errors, mon.SEGMENT, "left_semi"), mon.SEGMENT).join(errors, mon.SEGMENT)
+    out = work_path(spark, "segment_calibration", run_id())
+    write_table(table.select(*mon.SEGMENT, "score", "ece", "n", "mean_label", "calibrated").sort(*mon.SEGMENT, "score"), out)
+    return spark.read.parquet(out)
+
+
 @job
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored score with its calibrated value from the default-snapshot correction."""

@@ -52,6 +52,15 @@ def kaplan_meier_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.kaplan_meier(common.account_lifetimes(spark, data_dir))
 
 
+@job
+def account_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue of each remaining account over the next twelve months."""
+    clean = common.clean_activity(spark, data_dir)
+    life = lt.account_lifetimes(clean)
+    ngr = clean.groupBy("account_id").agg(F.sum("total_ngr").alias("ngr"))
+    return sv.value_forecast(life.join(ngr, "account_id"), sv.kaplan_meier(life))
+
+
 @job
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of all accounts on months 0..60 with counts and a 95% band."""
