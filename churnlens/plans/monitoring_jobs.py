@@ -13,7 +13,10 @@ from churnlens.operators.calibration import apply_calibration, fit_isotonic, iso
 from churnlens.operators.drift import drift_by, in_cells, reference_cells
 from churnlens.plans import common
 from churnlens.session import job, materialize, run_id, work_path
-from churnlens.sources import append_metrics, write_table
+from churnlens.sources import append_metrics, write_partitioned, write_table
+
+#: Columns of a score store that the health check reads.
+STORED_SCORES = "score_ts timestamp, score double, label int, feature_total_deposit_log double, score_date date"
 
 # DuckDB statement of the Brier score of labelled stored scores.
 BRIER_SCORE_SQL = """
@@ -158,6 +161,29 @@ def model_health_check(spark: SparkSession, data_dir: str, snapshot=None) -> Dat
     return model_health_check_job(spark, _scores(spark, data_dir), common.deposit_reference(spark, data_dir), log, snapshot)
 
 
+def score_store_health_check_job(spark: SparkSession, store: str, ref_counts: DataFrame, log_path: str, snapshot=None) -> DataFrame:
+    """The health check of a score store partitioned by score_date; only the dates of its window are read.
+
+    Adds n_nights, the scoring nights in the window, and appends the row to the metrics log.
+    """
+    start, end = mon.window_bounds(snapshot)
+    rows = spark.read.schema(STORED_SCORES).parquet(store).where(F.col("score_date").between(F.lit(start.date()), F.lit(end.date())))
+    headline = mon.model_health_check(rows, ref_counts, snapshot)
+    nights = mon.labelled_window(rows, snapshot).agg(F.count_distinct("score_date")).first()[0]
+    headline = materialize(headline.withColumn("n_nights", F.lit(nights).cast("long")))
+    append_metrics(headline, log_path)
+    return headline
+
+
+@job
+def score_store_health_check(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
+    """The weekly health check on stored scores laid out by night and partner, as nightly scoring writes them."""
+    store = work_path(spark, "scores_by_night", run_id())
+    write_partitioned(_scores(spark, data_dir).withColumn("score_date", F.to_date("score_ts")), store, ["score_date", "partner_id"])
+    log = work_path(spark, "store_metrics_log", common.data_tag(data_dir))
+    return score_store_health_check_job(spark, store, common.deposit_reference(spark, data_dir), log, snapshot)
+
+
 @job
 def segment_drift_report(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """Drift of each segment's window values against the global reference."""

@@ -1,13 +1,18 @@
-"""Value forecasts, input checks and per-segment calibration on small hand-made rows."""
+"""Value forecasts, input checks, per-segment calibration and the check of stored scores on small hand-made rows."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators.calibration import isotonic_by
 from churnlens.operators.inputs import model_input_check
+from churnlens.operators.monitoring import model_health_check
 from churnlens.operators.survival import kaplan_meier, value_forecast
+from churnlens.plans.monitoring_jobs import score_store_health_check_job
+from churnlens.sources import write_partitioned
 
 
 def test_value_forecast_follows_the_curve(spark):
@@ -43,3 +48,23 @@ def test_isotonic_fit_of_groups(spark):
         total, count = np.concatenate([[0], np.cumsum(y * n)]), np.concatenate([[0], np.cumsum(n)])
         want = [max(min((total[k] - total[j]) / (count[k] - count[j]) for k in range(i + 1, len(total))) for j in range(i + 1)) for i in range(len(y))]
         assert c == pytest.approx(np.array(want))
+
+
+def test_health_check_of_a_store_reads_only_its_window(spark, scratch_dir):
+    at = [dt.datetime(2025, 9, d, 3, tzinfo=dt.timezone.utc) for d in (1, 2, 3)] + [dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)]
+    rows = [(f"p{i % 3}" if i % 3 else None, at[i % 4], i / 40, i % 2, float(i % 7)) for i in range(40)]
+    scores = spark.createDataFrame(rows, "partner_id string, score_ts timestamp, score double, label int, feature_total_deposit_log double")
+    reference = spark.createDataFrame([(float(v), 3) for v in range(7)], "value double, _c long")
+    write_partitioned(scores.withColumn("score_date", F.to_date("score_ts")), f"{scratch_dir}/store", ["score_date", "partner_id"])
+    # a night outside the window that can't be read
+    broken = f"{scratch_dir}/store/score_date=2025-01-01/partner_id=p1"
+    os.makedirs(broken)
+    with open(f"{broken}/part-0.parquet", "w") as f:
+        f.write("made up for this test: not Parquet")
+    for _ in range(2):
+        got = score_store_health_check_job(spark, f"{scratch_dir}/store", reference, f"{scratch_dir}/log").first().asDict()
+    assert got.pop("n_nights") == 4 and got["n_records"] == 40
+    assert got == pytest.approx(model_health_check(scores, reference).first().asDict())
+    assert spark.read.parquet(f"{scratch_dir}/log").count() == 2
+    with pytest.raises(ValueError):
+        score_store_health_check_job(spark, f"{scratch_dir}/store", reference, f"{scratch_dir}/log", "2024-01-01")
