@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.mixing import WORD
 from churnlens.llm.tables import counted, read
 from churnlens.session import materialize
 
-#: A repeated run is removed if it has this many lines, or if one line of it has LONG_LINE words.
+#: A repeated run is removed if it has this many lines, or if one line or two neighbouring lines of it have LONG_LINE words.
 RUN_LINES = 3
 LONG_LINE = 50
 
@@ -17,31 +18,37 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _spaces(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+def _words(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(WORD))
 
 
 def fingerprints(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """Winnowing: the lines of each document by which its repeated runs are found.
 
     Each window of ``run_lines`` lines gives the line with the least hash, so two
-    documents that share such a run share one of its fingerprints.  Long lines are
+    documents that share such a run share one of its fingerprints.  Lines of
+    ``long_line`` words, and two neighbouring lines that have as many together, are
     fingerprints themselves.  Returns _row (a hash of id and text), doc_id, at (the
-    line's number from 0), hash, long, first (the number of the first line in
-    around) and around (hashes of the lines up to ``run_lines`` - 1 before and
-    after it).  Empty lines have a hash like any other.
+    line's number from 0), hash, alone (of how many lines the fingerprint is a run
+    by itself, or 0), first (the number of the first line in around) and around
+    (hashes of the lines up to ``run_lines`` - 1 before and after it; none for two
+    lines).  Empty lines have a hash like any other.
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"),
                        F.transform(_lines(F.col("text")), lambda x, i: F.struct(
-                           F.xxhash64(x).alias("hash"), i.alias("at"), (_spaces(x) >= long_line - 1).alias("long"))).alias("_l"))
+                           F.xxhash64(x).alias("hash"), i.alias("at"), F.when(_words(x) >= long_line, 1).otherwise(0).alias("alone"), _words(x).alias("words"))).alias("_l"))
     count = F.size("_l")
     windows = F.when(count >= run_lines, F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), count - run_lines + 1)),
                                                      lambda i: F.array_min(F.slice("_l", i, run_lines))))
-    chosen = F.array_distinct(F.concat(F.coalesce(windows, F.filter("_l", lambda x: F.lit(False))), F.filter("_l", lambda x: x["long"])))
+    neighbours = F.zip_with("_l", F.slice("_l", 2, F.greatest(F.lit(1), count)), lambda x, y: F.struct(
+        F.xxhash64(x["hash"], y["hash"]).alias("hash"), x["at"].alias("at"), F.lit(2).alias("alone"), (x["words"] + y["words"]).alias("words")))
+    chosen = F.array_distinct(F.concat(F.coalesce(windows, F.filter("_l", lambda x: F.lit(False))), F.filter("_l", lambda x: x["alone"] == 1),
+                                       F.filter(neighbours, lambda x: x["words"] >= long_line)))
     first = F.greatest(F.lit(0), F.col("_f.at") - (run_lines - 1))
     return (rows.select("_row", "doc_id", "_l", F.explode(chosen).alias("_f"))
-                .select("_row", "doc_id", "_f.at", "_f.hash", "_f.long", first.alias("first"),
-                        F.transform(F.slice("_l", first + 1, F.col("_f.at") - first + run_lines), lambda x: x["hash"]).alias("around")))
+                .select("_row", "doc_id", "_f.at", "_f.hash", "_f.alone", first.alias("first"),
+                        F.transform(F.slice("_l", first + 1, F.when(F.col("_f.alone") == 2, 0).otherwise(F.col("_f.at") - first + run_lines)),
+                                    lambda x: x["hash"]).alias("around")))
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE) -> DataFrame:
@@ -58,7 +65,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int =
     begins = F.sequence(F.lit(1), F.size("around") - run_lines + 1)
     runs = F.when(F.size("around") >= run_lines, F.transform(begins, lambda i: F.struct(
         F.xxhash64(F.slice("around", i, run_lines)).alias("run"), (F.col("first") + i - 1).alias("begin"), F.lit(run_lines).alias("lines"))))
-    alone = F.when(F.col("long"), F.array(F.struct(F.xxhash64(F.array("hash")).alias("run"), F.col("at").alias("begin"), F.lit(1).alias("lines"))))
+    alone = F.when(F.col("alone") > 0, F.array(F.struct(F.xxhash64(F.array("hash")).alias("run"), F.col("at").alias("begin"), F.col("alone").alias("lines"))))
     none = F.array().cast("array<struct<run:bigint,begin:int,lines:int>>")
     found = materialize(marks.join(shared, "hash")
                         .select("_row", "doc_id", F.explode(F.concat(F.coalesce(runs, none), F.coalesce(alone, none))).alias("_r"))

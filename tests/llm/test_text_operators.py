@@ -103,6 +103,13 @@ def test_repeated_runs_go_and_first_ones_stay(spark):
     assert out == {1: ("a\none\ntwo\nthree\nb", 0), 2: ("c\nd\ntwo", 3), 3: ("two\nthree\n" + passage, 0), 4: ("new", 1), 5: ("x", 4)}
 
 
+def test_repeated_passages_on_two_lines_go(spark):
+    one, two = sentence(6, 47), sentence(7, 38).replace(" ", "\t")
+    docs = spark.createDataFrame([(1, f"{one}\n{two}"), (2, f"{one}\n{two}"), (3, f"new\n{one}\n{two}\nend"), (4, one), (5, "a b\nc"), (6, "a b\nc")], "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert out == {1: (f"{one}\n{two}", 0), 2: ("", 2), 3: ("new\nend", 2), 4: (one, 0), 5: ("a b\nc", 0), 6: ("a b\nc", 0)}
+
+
 def jaccard(a, b):
     x, y = ({tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in (a, b))
     return len(x & y) / len(x | y)
