@@ -71,22 +71,24 @@ def text_id(text: Column) -> Column:
 
 
 def signatures(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
-    """doc_id, id (of the text), words, sketch, and the band keys, none for a text without words."""
+    """doc_id, id (of the text), words, distinct (how many distinct shingles), sketch, and the band keys, none for a text without words."""
     bands, rows = tune_bands(registers)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             w = words(batch.column("text"))
-            signature = prob_minhash(*weighted_shingles(*shingles(w, SHINGLE_WORDS)), batch.num_rows, registers)
+            owner, item, weight = weighted_shingles(*shingles(w, SHINGLE_WORDS))
+            signature = prob_minhash(owner, item, weight, batch.num_rows, registers)
+            distinct = np.bincount(owner, minlength=batch.num_rows).astype(np.int32)
             keys = band_keys(signature, bands, rows)
             some = w.counts > 0
             ends = np.concatenate([[0], np.cumsum(some * bands)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("id"), pa.array(w.counts.astype(np.int32)), sketch(signature), lists(keys[some].ravel(), ends, pa.int64())],
-                ["doc_id", "id", "words", "sketch", "keys"])
+                [batch.column("doc_id"), batch.column("id"), pa.array(w.counts.astype(np.int32)), pa.array(distinct), sketch(signature), lists(keys[some].ravel(), ends, pa.int64())],
+                ["doc_id", "id", "words", "distinct", "sketch", "keys"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_id(F.col("text")).alias("id"), "text")
-                .mapInArrow(sign, "doc_id long, id long, words int, sketch array<long>, keys array<long>"))
+                .mapInArrow(sign, "doc_id long, id long, words int, distinct int, sketch array<long>, keys array<long>"))
 
 
 def near_duplicates(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, lists, similarity_groups, sketch, tune_bands
+from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, distinct_shingles, lists, similarity_groups, sketch, tune_bands
 from churnlens.llm.tables import counted, read
 from churnlens.llm.words import mix, shingles, slices, words
 from churnlens.session import materialize
@@ -43,10 +43,10 @@ def minhash(places: DataFrame, registers: int = REGISTERS) -> DataFrame:
                     least[some, k] = np.minimum.reduceat(found * (seeds[0, k] | np.uint64(1)) + seeds[1, k], bounds[:-1][some])
             ends = np.concatenate([[0], np.cumsum(some * bands)])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "paragraph", "id")), pa.array(w.counts.astype(np.int32)), sketch(least), lists(band_keys(least, bands, rows)[some].ravel(), ends, pa.int64())],
-                ["doc_id", "paragraph", "id", "words", "sketch", "keys"])
+                [*(batch.column(c) for c in ("doc_id", "paragraph", "id")), pa.array(distinct_shingles(found, bounds).astype(np.int32)), sketch(least), lists(band_keys(least, bands, rows)[some].ravel(), ends, pa.int64())],
+                ["doc_id", "paragraph", "id", "distinct", "sketch", "keys"])
 
-    return places.mapInArrow(sign, "doc_id long, paragraph int, id long, words int, sketch array<long>, keys array<long>")
+    return places.mapInArrow(sign, "doc_id long, paragraph int, id long, distinct int, sketch array<long>, keys array<long>")
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:

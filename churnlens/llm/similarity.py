@@ -69,6 +69,13 @@ def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
+def distinct_shingles(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many distinct shingles each text has."""
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    both = np.unique((owner << np.uint64(44)) | (found >> np.uint64(20)))
+    return np.bincount((both >> np.uint64(44)).astype(np.int64), minlength=len(bounds) - 1)
+
+
 def shingle_sets(texts: DataFrame) -> DataFrame:
     """(id, grams, n, parity) of (id, text): the distinct shingles of each text as 32-bit hashes, their number, and its parity by hash."""
 
@@ -106,20 +113,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: float = SIMILARITY) -> DataFrame:
     """Connected components of similar texts: id and component (the least id), for those with a similar one.
 
-    ``units`` has an id, equal for equal texts, words (how many the text has), sketch and keys, its band keys; ``texts_of`` gets a table of
-    ids and returns their (id, text).  Texts with a common key are in one bucket.
+    ``units`` has an id, equal for equal texts, distinct (how many distinct shingles the text has), sketch and keys, its band keys;
+    ``texts_of`` gets a table of ids and returns their (id, text).  Texts with a common key are in one bucket.
 
     Not all pairs of a bucket are compared: each text first meets a leader of its
     bucket, and in later rounds a member of the bucket's largest component, if it
     isn't in that yet.  As each bucket names another member, a text meets many.  Then the pairs that could still join two components are compared, all of
     them, so the groups are those that all pairs would give.
     """
-    bands = units.select("id", "words", "sketch", F.explode("keys").alias("key"))
+    bands = units.select("id", "distinct", "sketch", F.explode("keys").alias("key"))
     shared = counted(bands.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key"), row_bytes=16)
     members = materialize(bands.join(shared, "key").distinct())
     sets = materialize(shingle_sets(texts_of(counted(members.select("id").distinct(), row_bytes=16))))
     links, groups = None, None
-    close = F.least("words", "_words") + SHINGLE_WORDS >= similarity * F.greatest("words", "_words")
+    close = F.least("distinct", "_distinct") >= similarity * F.greatest("distinct", "_distinct") - 1e-6
     close &= _agreeing() >= AGREEING
     for step in range(LEADER_ROUNDS + 1):
         now = members.select("*", F.col("id").alias("component")) if groups is None else (
@@ -131,7 +138,7 @@ def similarity_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFram
                 now = now.join(sizes, "component", "left")
                 order = F.struct(-F.coalesce("size", F.lit(1)), F.xxhash64(F.lit(step), "key", "id"))
             leader = F.min(F.struct(order.alias("order"), F.col("id").alias("_id"),
-                                    F.col("component").alias("_component"), F.col("words").alias("_words"), F.col("sketch").alias("_sketch")))
+                                    F.col("component").alias("_component"), F.col("distinct").alias("_distinct"), F.col("sketch").alias("_sketch")))
             other = now.groupBy("key").agg(leader.alias("_l")).select("key", "_l.*")
         else:
             sizes = now.groupBy("key", "component").count()
