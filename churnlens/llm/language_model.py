@@ -21,8 +21,6 @@ SHAPES = 63
 WIDTH = 16
 #: Frequent words whose counts every task holds; counts of the others are joined.
 HELD_WORDS = 1 << 18
-#: One in so many places of every training text is a target of the network.
-STRIDE = 8
 NOISE = 64
 BATCH = 4096
 _SHAPE = np.uint64(63)
@@ -149,6 +147,16 @@ class LogBilinear:
         return near.astype(np.float32), far.astype(np.float32), np.log(np.exp(near) @ np.exp(far).T).astype(np.float32)
 
 
+def learn_texts(model: LogBilinear, lexicon: Lexicon, texts: pa.Array, rng: np.random.Generator) -> int:
+    """Train on every token of a batch of texts, in random order; returns how many there are."""
+    _, token, _, context, _ = sequences(lexicon, texts)
+    chosen = rng.permutation(len(token))
+    for i in range(0, len(chosen), BATCH):
+        own = chosen[i : i + BATCH]
+        model.step(context[:, own], token[own], rng)
+    return len(token)
+
+
 def train(docs: DataFrame, lexicon: Lexicon) -> LogBilinear:
     """Train on all texts: each task starts from one model and goes through its texts; the results are averaged by size."""
     spark = docs.sparkSession
@@ -157,12 +165,7 @@ def train(docs: DataFrame, lexicon: Lexicon) -> LogBilinear:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rng, seen = LogBilinear(shared.value.totals), np.random.default_rng(11), 0
         for batch in slices(batches, "text"):
-            _, token, _, context, _ = sequences(shared.value, batch.column("text"))
-            chosen = rng.permutation(np.arange(seen % STRIDE, len(token), STRIDE))
-            for i in range(0, len(chosen), BATCH):
-                own = chosen[i : i + BATCH]
-                model.step(context[:, own], token[own], rng)
-            seen += len(token)
+            seen += learn_texts(model, shared.value, batch.column("text"), rng)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([model.flat().tobytes()], pa.binary())], ["seen", "model"])
 
