@@ -164,11 +164,11 @@ def auc(y, s) -> float | None:
 
 
 def train_group(frame: pd.DataFrame, numeric, categorical, params, run_id: str) -> pd.DataFrame:
-    """Train one segment (a pandas group) and return its registry row."""
+    """Train one segment (a pandas group) and return its registry row; the column n_train has the segment's full size."""
     key = {"partner_id": frame["partner_id"].iloc[0], "state": frame["state"].iloc[0]}
     target = frame["target_col"].iloc[0]
     y = pd.to_numeric(frame["__target"], errors="coerce").to_numpy(dtype=float)
-    n = len(frame)
+    n = int(frame["n_train"].iloc[0])
     status, model_json, score_auc = "trained", None, None
     if n == 0:
         status = "no_rows"

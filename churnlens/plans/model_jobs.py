@@ -235,7 +235,8 @@ def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes:
     target is the config's target column.  With ``flags`` only segments flagged
     for retraining are trained and the others are recorded as 'not_flagged'.
     A model is fitted on at most about ``FIT_ROWS`` accounts of its segment,
-    chosen by a hash; n_train tells how many.
+    chosen by a hash, with at least one of each target value; n_train counts all
+    accounts of the segment.
     """
     rid = run_id()
     cfg = configs.dropDuplicates(["partner_id", "state"]).select("partner_id", "state", "target_col")
@@ -250,11 +251,13 @@ def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes:
                     .join(cfg, ["partner_id", "state"])
                     .withColumn("__target", F.when(F.col("target_col") == "churned", F.col("_ch"))
                                 .when(F.col("target_col") == "quick_churn", F.col("_qc")).cast("double")))
-    sizes = rows.groupBy("partner_id", "state").count()
     numeric, categorical = lt.NUMERIC_FEATURES, lt.CATEGORICAL_FEATURES
-    place = F.pmod(F.xxhash64("account_id"), F.lit(1 << 30))
-    chosen = (rows.join(sizes, ["partner_id", "state"]).where(place * F.col("count") < (1 << 30) * fleet.FIT_ROWS)
-                  .select("partner_id", "state", "target_col", "__target", *numeric, *categorical))
+    place, churned = F.pmod(F.xxhash64("account_id"), F.lit(1 << 30)), F.col("__target") == 1
+    sizes = rows.groupBy("partner_id", "state").agg(F.count(F.lit(1)).alias("n_train"), F.min(F.when(churned, place)).alias("_churned"),
+                                                    F.min(F.when(~churned, place)).alias("_stayed"))
+    first = place == F.when(churned, F.col("_churned")).otherwise(F.col("_stayed"))
+    chosen = (rows.join(sizes, ["partner_id", "state"]).where((place * F.col("n_train") < (1 << 30) * fleet.FIT_ROWS) | first)
+                  .select("partner_id", "state", "target_col", "n_train", "__target", *numeric, *categorical))
 
     def train(pdf):
         return fleet.train_group(pdf, numeric, categorical, params, rid)

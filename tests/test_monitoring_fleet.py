@@ -64,6 +64,16 @@ def test_ranking_metrics_of_counts_beyond_long_products(spark):
     assert row.auc_pr == pytest.approx((1 + 2 / 3) / 2)
 
 
+def test_large_segments_report_all_their_accounts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(model_jobs.fleet, "FIT_ROWS", 20)
+    rows = [(i, "A", "S", float(i % 7), 1.0, 0.5, 1, 1, "BR", "web", "casino", int(i == 5), 0) for i in range(400)]
+    feats = spark.createDataFrame(rows, "account_id long, partner_id string, state string, total_deposit_log double, total_handle_log double, abs_ngr_log double, "
+                                        "has_deposit int, has_handle int, brand_id string, ben_login_id string, player_reg_product string, quick_churn int, churned int")
+    configs = spark.createDataFrame([("A", "S", "quick_churn")], "partner_id string, state string, target_col string")
+    row = model_jobs.segment_retraining_job(spark, feats, feats, configs, scratch_dir + "/registry", None, {"maxIter": 2}).first()
+    assert (row.n_train, row.status) == (400, "trained")
+
+
 def test_segment_models_and_their_states(spark, scratch_dir):
     rng = np.random.default_rng(2)
     rows = []
