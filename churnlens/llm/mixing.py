@@ -98,20 +98,29 @@ def plan_mixture(docs: DataFrame, schedules: DataFrame | None = None, most: int
                        "start_weight", "end_weight", offset.alias("offset"))
 
 
-def training_order(plan: DataFrame) -> DataFrame:
+def training_order(plan: DataFrame, *more: str) -> DataFrame:
     """The mixture as a training manifest: one row for each time a document is read, sorted by position.
 
-    Returns doc_id, source, repeat (from 0), words (how many of its words are read)
-    and position (from 0 to 1).  Documents that the mixture doesn't take have no row.
+    Returns doc_id, source, repeat (from 0), words (how many of its words are read),
+    position (from 0 to 1) and the columns ``more`` of the plan.  Documents that the mixture doesn't take have no row.
     """
     repeat = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
     rows = plan.where("taken > 0").select("*", repeat.alias("repeat"))
     share = (F.col("repeat") * F.col("source_size") + F.col("offset")) / F.col("target")
     return (rows.select("doc_id", "source", "repeat", F.least(F.col("size"), F.col("taken") - F.col("repeat") * F.col("size")).alias("words"),
-                        training_time(F.least(share, F.lit(1.0)), F.col("start_weight"), F.col("end_weight")).alias("position"))
+                        training_time(F.least(share, F.lit(1.0)), F.col("start_weight"), F.col("end_weight")).alias("position"), *more)
                 .orderBy("position", "doc_id", "repeat"))
 
 
+def first_reads(plan: DataFrame) -> DataFrame:
+    """All documents of a plan in the order in which training first reads them, then those that it doesn't take, without a position."""
+    plan = materialize(plan)
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "offset"]
+    read_once = training_order(plan, *(c for c in columns if c not in ("doc_id", "source"))).where("repeat = 0")
+    left = plan.where("taken = 0").select(*columns, F.lit(None).cast("double").alias("position"))
+    return read_once.select(*columns, "position").unionByName(left)
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a mixture of all documents takes of each, with sources weighing 1, 2, 3 in turn."""
-    return plan_mixture(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "offset")
+    """What a mixture of all documents takes of each and when, with sources weighing 1, 2, 3 in turn."""
+    return first_reads(plan_mixture(read(spark, data_dir, "documents")))
