@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, distinct_shingles, lists, similarity_groups, sketch, tune_bands
 from churnlens.llm.tables import counted, read
-from churnlens.llm.words import mix, shingles, slices, words
+from churnlens.llm.words import Words, mix, shingles, slices, stretch_hashes, text_bytes, words
 from churnlens.session import materialize
 
 REGISTERS = 120
@@ -19,12 +20,84 @@ REGISTERS = 120
 PARAGRAPH_WORDS = 25
 
 
+@dataclass
+class Lines:
+    """The lines with words of a batch of texts; the words of line i are ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    words: Words
+    bounds: np.ndarray
+    owner: np.ndarray  #: the text of each line
+    number: np.ndarray  #: its number in the text, from 0, counting lines without words
+
+
+def lines_of(texts: pa.Array) -> Lines:
+    w, (_, offsets) = words(texts), text_bytes(texts)
+    breaks = np.flatnonzero(w.data == 10)
+    line, owner = np.searchsorted(breaks, w.starts), w.owner
+    first = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    return Lines(w, np.append(first, len(line)), owner[first], line[first] - np.searchsorted(breaks, offsets[:-1])[owner[first]])
+
+
 def paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
-    """doc_id, paragraph (the line's number from 0), id (a hash of the text) and text of each paragraph of enough words."""
-    text = F.lower(F.trim("_p"))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "_p"))
-                .where(F.length("_p") - F.length(F.replace("_p", F.lit(" "), F.lit(""))) >= least_words - 1)
-                .select("doc_id", "paragraph", F.xxhash64(text).alias("id"), text.alias("text")))
+    """Lines of enough words, and whole runs of neighbouring shorter lines that have enough together.
+
+    Returns doc_id, paragraph (the number of the first line, from 0), lines (the
+    numbers of all), id (a hash of the text) and text.  Lines without words don't count.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            x = lines_of(batch.column("text"))
+            short = np.diff(x.bounds) < least_words
+            begin = np.flatnonzero(np.append(True, ~(short[1:] & short[:-1]) | (x.owner[1:] != x.owner[:-1]))[: len(short)])
+            end = np.append(begin[1:], len(short))[: len(begin)]
+            enough = x.bounds[end] - x.bounds[begin] >= least_words
+            begin, end = begin[enough], end[enough]
+            a, b = x.words.starts[x.bounds[begin]], x.words.ends[x.bounds[end] - 1]
+            text = [x.words.data[i:j].tobytes().decode("utf-8", "replace") for i, j in zip(a, b, strict=True)]
+            numbers = [x.number[i:j] for i, j in zip(begin, end, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(x.owner[begin])), pa.array(x.number[begin].astype(np.int32)),
+                                              pa.array(numbers, pa.list_(pa.int32())), pa.array(text, pa.string())], ["doc_id", "paragraph", "lines", "text"])
+
+    text = F.lower("text")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, "doc_id long, paragraph int, lines array<int>, text string")
+                .select("doc_id", "paragraph", "lines", F.xxhash64(text).alias("id"), text.alias("text")))
+
+
+def short_passages(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
+    """The shortest runs of lines with enough words that begin or end with each shorter line.
+
+    Any passage of twice as many words holds, for each of its shorter lines, such a
+    run, whatever is around the passage.  Returns doc_id, paragraph (the number of the first
+    line), lines (the numbers of the shorter ones) and passage (a hash of the words).
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            x = lines_of(batch.column("text"))
+            short = np.diff(x.bounds) < least_words
+            at, n = np.flatnonzero(short), len(short)
+            end = np.searchsorted(x.bounds, x.bounds[at] + least_words)
+            begin = np.searchsorted(x.bounds, x.bounds[at + 1] - least_words, "right") - 1
+            runs = np.concatenate([np.stack([at, end], axis=1)[end <= n], np.stack([begin, at + 1], axis=1)[begin >= 0]])
+            begin, end = np.unique(runs[x.owner[runs[:, 0]] == x.owner[runs[:, 1] - 1]], axis=0).T
+            before = np.concatenate([[0], np.cumsum(short)])
+            bounds = np.concatenate([[0], np.cumsum(before[end] - before[begin])])
+            inside = at[np.arange(bounds[-1]) + np.repeat(before[begin] - bounds[:-1], np.diff(bounds))]
+            found = stretch_hashes(x.words.hashes, x.bounds[begin], x.bounds[end])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(x.owner[begin])), pa.array(x.number[begin].astype(np.int32)),
+                                              lists(x.number[inside].astype(np.int32), bounds, pa.int32()), pa.array(found.view(np.int64))], ["doc_id", "paragraph", "lines", "passage"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, "doc_id long, paragraph int, lines array<int>, passage long")
+
+
+def later_places(places: DataFrame) -> DataFrame:
+    """Lines of all places of a passage but the first: doc_id, paragraph, passage, kept_doc_id and kept_paragraph."""
+    place = F.struct("doc_id", "paragraph")
+    firsts = counted(places.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).where(~F.col("kept").eqNullSafe(F.col("_last")))
+                           .select("passage", "kept"), row_bytes=40)
+    return (places.join(firsts, "passage").where(~place.eqNullSafe(F.col("kept")))
+                  .select("doc_id", F.explode("lines").alias("paragraph"), "passage", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
 
 
 def minhash(places: DataFrame, registers: int = REGISTERS) -> DataFrame:
@@ -43,10 +116,10 @@ def minhash(places: DataFrame, registers: int = REGISTERS) -> DataFrame:
                     least[some, k] = np.minimum.reduceat(found * (seeds[0, k] | np.uint64(1)) + seeds[1, k], bounds[:-1][some])
             ends = np.concatenate([[0], np.cumsum(some * bands)])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "paragraph", "id")), pa.array(distinct_shingles(found, bounds).astype(np.int32)), sketch(least), lists(band_keys(least, bands, rows)[some].ravel(), ends, pa.int64())],
-                ["doc_id", "paragraph", "id", "distinct", "sketch", "keys"])
+                [*(batch.column(c) for c in ("doc_id", "paragraph", "lines", "id")), pa.array(distinct_shingles(found, bounds).astype(np.int32)), sketch(least), lists(band_keys(least, bands, rows)[some].ravel(), ends, pa.int64())],
+                ["doc_id", "paragraph", "lines", "id", "distinct", "sketch", "keys"])
 
-    return places.mapInArrow(sign, "doc_id long, paragraph int, id long, distinct int, sketch array<long>, keys array<long>")
+    return places.mapInArrow(sign, "doc_id long, paragraph int, lines array<int>, id long, distinct int, sketch array<long>, keys array<long>")
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
@@ -55,7 +128,10 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) ->
     Paragraphs are similar if 0.8 of their distinct five-word shingles are common;
     those that similarity connects are one passage, and its first place, by document
     id and paragraph, stays.  Returns doc_id, paragraph, passage (an id), kept_doc_id and
-    kept_paragraph, one row for each paragraph to remove.
+    kept_paragraph, one row for each line to remove.
+
+    Runs of shorter lines are paragraphs too.  Parts of them that repeat exactly
+    are found by themselves, also where other lines are around them.
 
     Equal paragraphs are compared once, by a hash.  Null texts have no
     paragraphs.  Null ids come first.  Rows that repeat an id and a text are one
@@ -67,12 +143,10 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) ->
         return paragraphs(docs, least_words).select("id", "text").join(ids, "id").dropDuplicates(["id"])
 
     groups = counted(similarity_groups(signed, texts_of), row_bytes=24)
-    places = signed.select("doc_id", "paragraph", "id").join(groups, "id", "left").withColumn("passage", F.coalesce("component", "id"))
-    place = F.struct("doc_id", "paragraph")
-    firsts = counted(places.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).where(~F.col("kept").eqNullSafe(F.col("_last")))
-                           .select("passage", "kept"), row_bytes=40)
-    return (places.join(firsts, "passage").where(~place.eqNullSafe(F.col("kept")))
-                  .select("doc_id", "paragraph", "passage", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
+    places = signed.select("doc_id", "paragraph", "lines", "id").join(groups, "id", "left").withColumn("passage", F.coalesce("component", "id"))
+    found = later_places(places).union(later_places(materialize(short_passages(docs, least_words))))
+    return (found.groupBy("doc_id", "paragraph").agg(F.min(F.struct("kept_doc_id", "kept_paragraph", "passage")).alias("_first"))
+                 .select("doc_id", "paragraph", "_first.passage", "_first.kept_doc_id", "_first.kept_paragraph"))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,8 +71,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each word from running sums over short stretches of bytes."""
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each stretch of ``data``, bytes or hashes, from running sums; ``ends`` must not fall."""
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
@@ -96,7 +96,7 @@ def words(texts: pa.Array, breaks: np.ndarray = SPACE, keep: np.ndarray = _LOWER
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), _hashes(data, starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), stretch_hashes(data, starts, ends))
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
