@@ -7,21 +7,22 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnlens.models import fleet
 from churnlens.models.churn_model import fit_churn, input_names, with_churn_score
+from churnlens.models.segment_models import WEIGHTS, fit_segments, with_segment_score
 from churnlens.operators import lifetimes as lt
 from churnlens.operators import metrics as mt
 from churnlens.operators.inputs import model_input_check as check_inputs
 from churnlens.plans import common
 from churnlens.plans.monitoring_jobs import health_flags
-from churnlens.session import job, run_id, work_path
+from churnlens.session import job, materialize, run_id, work_path
 from churnlens.sources import write_json_row, write_lines, write_partitioned, write_table
 
 MONITORED = ["total_deposit_log", "total_handle_log", "abs_ngr_log"]
 PREDICTION_SCHEMA = ("account_id bigint, partner_id string, state string, score_ts timestamp, score double, "
                      "label int, feature_total_deposit_log double")
+REGISTRY = f"partner_id string, state string, target_col string, n_train bigint, status string, auc_roc double, weights {WEIGHTS}, run_id string"
+SEGMENT = lt.SEGMENT
 _TRAINED: dict = {}
 _FLEET: dict = {}
 
@@ -106,6 +107,35 @@ def early_churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return early_churn_training_job(spark, common.first_month_features(spark, data_dir), out)
 
 
+def rolling_churn_training_job(panel: DataFrame, cutoff: dt.date, output: str, params: dict | None = None) -> DataFrame:
+    """Train on the months whose outcome was known before ``cutoff``, and test on the months from then on.
+
+    ``panel`` is that of :func:`churnlens.operators.lifetimes.monthly_churn_panel`.  A month's outcome is known three
+    months later, so the months right before the cutoff are in neither part.  Writes the model and its metrics below ``output``.
+    """
+    spark = panel.sparkSession
+    known = panel.where("churn_next_3 is not null")
+    train = known.where(F.add_months("activity_month", 3) < F.lit(cutoff))
+    test = known.where(F.col("activity_month") >= F.lit(cutoff))
+    inputs = [c for c in panel.columns if c not in ("account_id", "activity_month", "churn_next_3")]
+    model = fit_churn(train, "churn_next_3", numeric=inputs, categorical=(), **(params or {}))
+    model.write().overwrite().save(f"{output}/model")
+    scored = materialize(with_churn_score(test, model).select("score", F.col("churn_next_3").alias("label")))
+    counts = scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("churn_rate")).first()
+    ranks, brier = mt.ranking_metrics(scored).first(), mt.brier_score(scored).first()
+    row = (train.count(), counts.n_test, counts.churn_rate, ranks and ranks.auc_roc, ranks and ranks.auc_pr, brier and brier.brier)
+    metrics = spark.createDataFrame([row], "n_train long, n_test long, churn_rate double, auc_roc double, auc_pr double, brier double")
+    write_table(metrics.coalesce(1), f"{output}/metrics")
+    return spark.read.parquet(f"{output}/metrics")
+
+
+@job
+def rolling_churn_training(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Quality of a model of churn in the next three months on months after those it was trained on."""
+    panel = materialize(lt.monthly_churn_panel(common.clean_activity(spark, data_dir)))
+    return rolling_churn_training_job(panel, cutoff, work_path(spark, "rolling_churn_training", run_id()))
+
+
 def train_segment_model_job(spark: SparkSession, features: DataFrame, output: str, partner_id=None, state=None,
                             target: str = "quick_churn", numeric=None, categorical=None,
                             params: dict | None = None) -> DataFrame:
@@ -160,7 +190,7 @@ def batch_scoring_job(spark: SparkSession, features: DataFrame, model_path: str,
                          F.col("total_deposit_log").alias("feature_total_deposit_log"))
     write_partitioned(rows.withColumn("score_date", F.to_date("score_ts")), output, ["score_date", "partner_id"])
     day = score_ts.date()
-    return (spark.read.parquet(output).where(F.col("score_date") == F.lit(day))
+    return (spark.read.schema(f"{PREDICTION_SCHEMA}, score_date date").parquet(output).where(F.col("score_date") == F.lit(day))
                  .select("account_id", "partner_id", "state", "score_ts", "score", "label",
                          "feature_total_deposit_log"))
 
@@ -219,73 +249,37 @@ def segment_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return config_check(common.segment_configs(spark, data_dir), common.raw_activity(spark, data_dir))
 
 
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("partner_id", T.StringType()), T.StructField("state", T.StringType()),
-    T.StructField("target_col", T.StringType()), T.StructField("run_id", T.StringType()),
-    T.StructField("n_train", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("auc_roc", T.DoubleType()), T.StructField("model", T.StringType()),
-])
-
-
 def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes: DataFrame, configs: DataFrame,
-                           registry: str, flags: DataFrame | None = None, params: dict | None = None) -> DataFrame:
+                           registry: str, flags: DataFrame | None = None, max_iter: int = 100) -> DataFrame:
     """Train one versioned model per configured segment; append the run to the model registry.
 
     Training rows are selected by segment key (not by config query text); the
     target is the config's target column.  With ``flags`` only segments flagged
     for retraining are trained and the others are recorded as 'not_flagged'.
-    A model is fitted on at most about ``FIT_ROWS`` accounts of its segment,
-    chosen by a hash, with at least one of each target value; n_train counts all
-    accounts of the segment.
     """
     rid = run_id()
-    cfg = configs.dropDuplicates(["partner_id", "state"]).select("partner_id", "state", "target_col")
-    if flags is not None:
-        flagged = flags.where("retrain_segment").select("partner_id", "state").distinct()
-        skipped = cfg.join(flagged, ["partner_id", "state"], "left_anti")
-        cfg = cfg.join(flagged, ["partner_id", "state"], "left_semi")
-    else:
-        skipped = None
+    cfg = configs.dropDuplicates(SEGMENT).select(*SEGMENT, "target_col")
+    wanted = cfg if flags is None else cfg.join(flags.where("retrain_segment").select(*SEGMENT).distinct(), SEGMENT, "left_semi")
     labels = lifetimes.select("account_id", F.col("quick_churn").alias("_qc"), F.col("churned").alias("_ch"))
-    rows = (features.drop("quick_churn", "churned").join(labels, "account_id")
-                    .join(cfg, ["partner_id", "state"])
-                    .withColumn("__target", F.when(F.col("target_col") == "churned", F.col("_ch"))
-                                .when(F.col("target_col") == "quick_churn", F.col("_qc")).cast("double")))
-    numeric, categorical = lt.NUMERIC_FEATURES, lt.CATEGORICAL_FEATURES
-    place, churned = F.pmod(F.xxhash64("account_id"), F.lit(1 << 30)), F.col("__target") == 1
-    sizes = rows.groupBy("partner_id", "state").agg(F.count(F.lit(1)).alias("n_train"), F.min(F.when(churned, place)).alias("_churned"),
-                                                    F.min(F.when(~churned, place)).alias("_stayed"))
-    first = place == F.when(churned, F.col("_churned")).otherwise(F.col("_stayed"))
-    chosen = (rows.join(sizes, ["partner_id", "state"]).where((place * F.col("n_train") < (1 << 30) * fleet.FIT_ROWS) | first)
-                  .select("partner_id", "state", "target_col", "n_train", "__target", *numeric, *categorical))
-
-    def train(pdf):
-        return fleet.train_group(pdf, numeric, categorical, params, rid)
-
-    # A fit takes seconds of one core whatever the size of its rows, so segments are dealt out by number, not by bytes.
-    tasks = max(spark.sparkContext.defaultParallelism, min(cfg.count(), 10_000))
-    parts = [chosen.repartition(tasks, "partner_id", "state").groupBy("partner_id", "state").applyInPandas(train, REGISTRY_SCHEMA)]
-    # Configured segments without any training row.
-    empty = cfg.join(sizes, ["partner_id", "state"], "left_anti").select(
-        "partner_id", "state", "target_col", F.lit(rid).alias("run_id"), F.lit(0).cast("long").alias("n_train"),
-        F.lit("no_rows").alias("status"), F.lit(None).cast("double").alias("auc_roc"),
-        F.lit(None).cast("string").alias("model"))
-    parts.append(empty)
-    if skipped is not None:
-        parts.append(skipped.select(
-            "partner_id", "state", "target_col", F.lit(rid).alias("run_id"), F.lit(None).cast("long").alias("n_train"),
-            F.lit("not_flagged").alias("status"), F.lit(None).cast("double").alias("auc_roc"),
-            F.lit(None).cast("string").alias("model")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    target = F.when(F.col("target_col") == "churned", F.col("_ch")).when(F.col("target_col") == "quick_churn", F.col("_qc"))
+    rows = materialize(features.drop("quick_churn", "churned").join(labels, "account_id").join(wanted, SEGMENT)
+                               .select("account_id", *SEGMENT, *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES, target.alias("label")))
+    sizes = rows.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n_train"), (F.min("label") < F.max("label")).alias("both"))
+    trained = rows.join(sizes.where("both"), SEGMENT, "left_semi")
+    models = materialize(fit_segments(trained, "label", max_iter))
+    quality = mt.ranking_metrics(with_segment_score(trained, models), by=SEGMENT).select(*SEGMENT, "auc_roc")
+    status = F.when(F.col("skipped"), "not_flagged").when(F.col("n_train").isNull(), "no_rows").when(F.col("both"), "trained").otherwise("single_class")
+    out = (cfg.join(wanted.select(*SEGMENT, F.lit(False).alias("skipped")), SEGMENT, "left").withColumn("skipped", F.coalesce("skipped", F.lit(True)))
+              .join(sizes, SEGMENT, "left").join(quality, SEGMENT, "left").join(models, SEGMENT, "left")
+              .select(*SEGMENT, "target_col", F.lit(rid).alias("run_id"), F.when(~F.col("skipped"), F.coalesce("n_train", F.lit(0))).alias("n_train"),
+                      status.alias("status"), "auc_roc", "weights"))
     # Earlier runs stay: each run is its own partition of the registry.
     out.write.mode("append").partitionBy("run_id").parquet(registry)
-    return spark.read.parquet(registry).where(F.col("run_id") == F.lit(rid))
+    return spark.read.schema(REGISTRY).parquet(registry).where(F.col("run_id") == F.lit(rid))
 
 
 def _registry_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "segment_models", common.data_tag(data_dir))
+    return work_path(spark, "segment_weights", common.data_tag(data_dir))
 
 
 @job
@@ -311,23 +305,12 @@ def latest_models(registry: DataFrame) -> DataFrame:
 def segment_batch_scoring_job(spark: SparkSession, features: DataFrame, registry_path: str, score_ts: dt.datetime,
                               output: str) -> DataFrame:
     """Score each account with its own segment's latest model and write by score date and partner."""
-    registry = spark.read.parquet(registry_path)
-    models = latest_models(registry).select("partner_id", "state", "model")
-    feats = features.select("account_id", "partner_id", "state", *lt.NUMERIC_FEATURES, *lt.CATEGORICAL_FEATURES)
+    models = latest_models(spark.read.schema(REGISTRY).parquet(registry_path))
     score_ts = in_utc(score_ts)
-    # A large segment is scored in shares, each with its own copy of the model.
-    shares = (feats.groupBy("partner_id", "state").count()
-                   .select("partner_id", "state", F.ceil(F.col("count") / fleet.SCORE_ROWS).cast("int").alias("shares")))
-    models = models.join(shares.toDF("partner_id", "state", "shares"), ["partner_id", "state"]).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    feats = feats.join(shares, ["partner_id", "state"]).withColumn("share", F.pmod(F.xxhash64("account_id"), F.col("shares")).cast("int"))
-    keys = ["partner_id", "state", "share"]
-    out = (feats.groupBy(*keys).cogroup(models.groupBy(*keys))
-                .applyInPandas(fleet.score_group, "account_id long, partner_id string, state string, "
-                                                  "score double, feature_total_deposit_log double"))
-    rows = out.select("account_id", "partner_id", "state", F.lit(score_ts).alias("score_ts"), "score",
-                      F.lit(None).cast("int").alias("label"), "feature_total_deposit_log")
+    rows = with_segment_score(features, models).select(
+        "account_id", *SEGMENT, F.lit(score_ts).alias("score_ts"), "score", F.lit(None).cast("int").alias("label"), F.col("total_deposit_log").alias("feature_total_deposit_log"))
     write_partitioned(rows.withColumn("score_date", F.to_date("score_ts")), output, ["score_date", "partner_id"])
-    return (spark.read.parquet(output).where(F.col("score_date") == F.lit(score_ts.date()))
+    return (spark.read.schema(f"{PREDICTION_SCHEMA}, score_date date").parquet(output).where(F.col("score_date") == F.lit(score_ts.date()))
                  .select("account_id", "partner_id", "state", "score_ts", "score", "label",
                          "feature_total_deposit_log"))
 

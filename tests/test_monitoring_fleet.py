@@ -64,16 +64,6 @@ def test_ranking_metrics_of_counts_beyond_long_products(spark):
     assert row.auc_pr == pytest.approx((1 + 2 / 3) / 2)
 
 
-def test_large_segments_report_all_their_accounts(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(model_jobs.fleet, "FIT_ROWS", 20)
-    rows = [(i, "A", "S", float(i % 7), 1.0, 0.5, 1, 1, "BR", "web", "casino", int(i == 5), 0) for i in range(400)]
-    feats = spark.createDataFrame(rows, "account_id long, partner_id string, state string, total_deposit_log double, total_handle_log double, abs_ngr_log double, "
-                                        "has_deposit int, has_handle int, brand_id string, ben_login_id string, player_reg_product string, quick_churn int, churned int")
-    configs = spark.createDataFrame([("A", "S", "quick_churn")], "partner_id string, state string, target_col string")
-    row = model_jobs.segment_retraining_job(spark, feats, feats, configs, scratch_dir + "/registry", None, {"maxIter": 2}).first()
-    assert (row.n_train, row.status) == (400, "trained")
-
-
 def test_segment_models_and_their_states(spark, scratch_dir):
     rng = np.random.default_rng(2)
     rows = []
@@ -86,9 +76,9 @@ def test_segment_models_and_their_states(spark, scratch_dir):
     configs = spark.createDataFrame([(p, "S", "quick_churn") for p in "ABCD"], "partner_id string, state string, target_col string")
     flags = spark.createDataFrame([(p, "S", p != "C") for p in "ABCD"], "partner_id string, state string, retrain_segment boolean")
     registry = scratch_dir + "/registry"
-    out = model_jobs.segment_retraining_job(spark, feats, feats, configs, registry, flags, {"maxIter": 20})
+    out = model_jobs.segment_retraining_job(spark, feats, feats, configs, registry, flags)
     assert {r.partner_id: r.status for r in out.collect()} == {"A": "trained", "B": "single_class", "C": "not_flagged", "D": "no_rows"}
-    again = model_jobs.segment_retraining_job(spark, feats, feats, configs, registry, None, {"maxIter": 20})
+    again = model_jobs.segment_retraining_job(spark, feats, feats, configs, registry, None)
     assert {r.partner_id: r.status for r in again.collect()} == {"A": "trained", "B": "single_class", "C": "trained", "D": "no_rows"}
     scores = model_jobs.segment_batch_scoring_job(spark, feats, registry, dt.datetime(2025, 3, 1, 2), scratch_dir + "/scores")
     assert scores.groupBy("partner_id").count().orderBy("partner_id").collect() == [("A", 100), ("C", 100)]
