@@ -20,7 +20,7 @@ from churnlens.models.churn_model import NULL_LEVEL, input_columns, input_stages
 from churnlens.operators.lifetimes import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT
 
 #: Pull of the weights towards 0, next to a segment's mean loss.
-RIDGE = 1e-3
+RIDGE = 0.01
 WEIGHTS = "map<string, double>"
 
 

@@ -194,11 +194,6 @@ def median_month(curve: DataFrame, by=()) -> DataFrame:
         F.max(F.when(F.col("month") == 12, F.col("survival_prob"))).alias("survival_12"))
 
 
-def log_minus_log(x: float) -> float:
-    """ln(-ln x), the transform behind the confidence band (for tests and reports)."""
-    return math.log(-math.log(x))
-
-
 def value_forecast(accounts: DataFrame, km: DataFrame, horizon: int = 12) -> DataFrame:
     """Expected revenue of each remaining account over the next ``horizon`` months.
 
@@ -211,7 +206,7 @@ def value_forecast(accounts: DataFrame, km: DataFrame, horizon: int = 12) -> Dat
     top = int(accounts.agg(F.max("duration")).first()[0] or 0)
     ahead = Window.orderBy("month").rowsBetween(1, horizon)
     months = survival_curve(km, top + horizon).select(
-        F.col("month").alias("duration"), (F.sum("survival_prob").over(ahead) / F.col("survival_prob")).alias("expected_months"))
+        F.col("month").alias("duration"), F.try_divide(F.sum("survival_prob").over(ahead), "survival_prob").alias("expected_months"))
     monthly = F.col("ngr") / (F.col("duration") + 1)
     return left.join(F.broadcast(months), "duration").select(
         "account_id", F.col("duration").cast("int").alias("duration"), monthly.alias("monthly_ngr"), "expected_months",

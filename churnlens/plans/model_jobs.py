@@ -1,4 +1,4 @@
-"""Training, scoring and fleet jobs of the early-churn model."""
+"""Training, scoring and segment jobs of the early-churn model."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.models.churn_model import fit_churn, input_names, with_churn_score
+from churnlens.models.segment_clusters import cluster_segments, segment_profiles
 from churnlens.models.segment_models import WEIGHTS, fit_segments, with_segment_score
 from churnlens.operators import lifetimes as lt
 from churnlens.operators import metrics as mt
@@ -17,6 +18,7 @@ from churnlens.plans import common
 from churnlens.plans.monitoring_jobs import health_flags
 from churnlens.session import job, materialize, run_id, work_path
 from churnlens.sources import write_json_row, write_lines, write_partitioned, write_table
+from churnlens.sources.reference_samples import read_reference_samples, write_reference_samples
 
 MONITORED = ["total_deposit_log", "total_handle_log", "abs_ngr_log"]
 PREDICTION_SCHEMA = ("account_id bigint, partner_id string, state string, score_ts timestamp, score double, "
@@ -327,6 +329,21 @@ def segment_batch_scoring(spark: SparkSession, data_dir: str, score_ts=None) ->
                                      _registry_path(spark, data_dir), ts, out)
 
 
+@job
+def segment_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Configured segments in at most ``k`` groups of like players, so that small ones can be trained together."""
+    profiles = segment_profiles(common.first_month_features(spark, data_dir), common.account_lifetimes(spark, data_dir), common.segment_configs(spark, data_dir))
+    return cluster_segments(profiles, k)
+
+
+@job
+def segment_reference_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each segment's training values, stored as JSON at its reference location and read back."""
+    root, configs = root or work_path(spark, "segment_references", common.data_tag(data_dir)), common.segment_configs(spark, data_dir)
+    write_reference_samples(common.first_month_features(spark, data_dir), configs, root)
+    return read_reference_samples(spark, configs, root)
+
+
 # DuckDB statement of the segment config validation.
 SEGMENT_CONFIG_CHECK_SQL = """
 WITH c AS (

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from churnlens.models.churn_model import NULL_LEVEL, with_churn_score
-from churnlens.models.segment_models import fit_segments, with_segment_score
+from churnlens.models.segment_models import RIDGE, fit_segments, with_segment_score
 from churnlens.plans.model_jobs import rolling_churn_training_job
 
 FEATURES = ("account_id long, partner_id string, state string, total_deposit_log double, total_handle_log double, abs_ngr_log double, has_deposit int, has_handle int, "
@@ -45,7 +45,7 @@ def test_scores_are_the_chances_of_a_fit_by_newton_steps(spark):
     y, w = np.array([r[-1] for r in rows]), np.zeros(9)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-3 * np.eye(9), x.T @ (p - y) / len(x) + 1e-3 * w)
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + RIDGE * np.eye(9), x.T @ (p - y) / len(x) + RIDGE * w)
     data = spark.createDataFrame(rows, FEATURES)
     got = {r.account_id: r.score for r in with_segment_score(data, fit_segments(data, "label")).collect()}
     assert np.abs(np.array([got[r[0]] for r in rows]) - 1 / (1 + np.exp(-x @ w))).max() < 0.02

@@ -25,6 +25,12 @@ def test_value_forecast_follows_the_curve(spark):
     assert got[4].expected_months == pytest.approx(12.0) and got[4].value_12m is None
 
 
+def test_value_forecast_when_every_longest_account_has_left(spark):
+    accounts = spark.createDataFrame([(1, 2, 1, 5.0), (2, 1, 0, 4.0), (3, 2, 1, 1.0)], "account_id long, duration int, churned int, ngr double")
+    row = value_forecast(accounts, kaplan_meier(accounts)).first()
+    assert (row.account_id, row.expected_months, row.value_12m) == (2, 0.0, 0.0)
+
+
 def test_inputs_are_counted_once(spark):
     old, new = dt.date(2024, 1, 1), dt.date(2025, 1, 1)
     rows = [(old, 1.0, "a"), (old, 3.0, None), (new, 2.0, "a"), (new, 4.0, "A"), (new, float("inf"), "b"), (new, float("nan"), None), (new, None, "a")]
