@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ _BREAKS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 letters = re.compile(r"[^\W\d_]+").findall
 
 
-def _parts(word: str, n: int) -> list[str]:
-    word = f"<{word[:64]}>" if n > 1 else word[:64]
-    return [word[i : i + n] for i in range(len(word) - n + 1)]
+def _parts(word: str, n: int) -> Iterator[str]:
+    word = f"<{word}>" if n > 1 else word
+    return (word[i : i + n] for i in range(len(word) - n + 1))
 
 
 class LanguageModel:
@@ -117,10 +118,15 @@ class Reader:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, known_words: int = KNOWN_WORDS) -> LanguageModel:
-    """Fit a model on text and lang of about ``sample`` documents; rows without either are left out."""
+    """Fit a model on text and lang of about ``sample`` documents, as many of each language as there are; rows without either are left out.
+
+    A language with fewer documents than its share is learned from all of them.
+    """
     docs = docs.where("lang is not null and text is not null")
-    share = sample / max(sample, docs.count())
-    docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    frequent = {x: n for x, n in sizes.items() if n * len(sizes) > sample}
+    docs = docs.where(reduce(lambda rest, x: F.when(F.col("lang") == x, place < sample / len(sizes) / frequent[x] * (1 << 20)).otherwise(rest), frequent, F.lit(True)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -135,7 +141,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, known_words
     found = docs.select("lang", "text").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     for row in found.select("*", best.alias("_place")).where(F.col("_place") <= known_words).collect():
         counts[row.lang][row.word] = row.n
-    return LanguageModel(counts, {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()})
+    return LanguageModel(counts, sizes)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

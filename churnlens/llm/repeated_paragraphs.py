@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, distinct_shingles, lists, similarity_groups, sketch, tune_bands
@@ -100,6 +100,54 @@ def later_places(places: DataFrame) -> DataFrame:
                   .select("doc_id", F.explode("lines").alias("paragraph"), "passage", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
 
 
+def _sliding(x: np.ndarray, size: int, of: np.ufunc) -> np.ndarray:
+    """``of`` over each ``size`` values in a row, by doubling."""
+    done, n = 1, len(x) - size + 1
+    while done < size:
+        step = min(done, size - done)
+        x = of(x[: len(x) - step], x[step:])
+        done += step
+    return x[: max(n, 0)]
+
+
+def inner_passages(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
+    """Chosen stretches of ``least_words`` words inside longer lines: doc_id, paragraph (the line), at (its first word in the line) and passage (a hash).
+
+    Of each ``least_words`` + 1 stretches in a row, the one with the least hash is chosen.  So the words themselves
+    decide, and two lines that share twice ``least_words`` words in a row share a chosen stretch, wherever it stands.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            x = lines_of(batch.column("text"))
+            line = np.repeat(np.arange(len(x.bounds) - 1), np.diff(x.bounds))
+            n = max(len(line) - least_words + 1, 0)
+            start = np.arange(n)
+            inside = line[:n] == line[least_words - 1 :]
+            found = stretch_hashes(x.words.hashes, start, start + least_words)
+            whole = inside[: max(n - least_words, 0)] & (line[: max(n - least_words, 0)] == line[2 * least_words - 1 :])
+            least = np.where(whole, _sliding(found, least_words + 1, np.minimum), np.uint64(0))
+            edge = np.zeros(least_words, dtype=np.uint64)
+            at = np.flatnonzero(inside & (_sliding(np.concatenate([edge, least, edge]), least_words + 1, np.maximum) == found)) if len(least) else np.zeros(0, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(x.owner[line[at]])), pa.array(x.number[line[at]].astype(np.int32)),
+                                              pa.array((at - x.bounds[line[at]]).astype(np.int32)), pa.array(found[at].view(np.int64))], ["doc_id", "paragraph", "at", "passage"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(choose, "doc_id long, paragraph int, at int, passage long")
+
+
+def repeats_in_lines(places: DataFrame, least_words: int) -> DataFrame:
+    """Stretches of lines that an earlier place has: doc_id, paragraph, first_word, last_word, passage, kept_doc_id and kept_paragraph."""
+    place = F.struct("doc_id", "paragraph", "at")
+    firsts = counted(places.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).where(~F.col("kept").eqNullSafe(F.col("_last")))
+                           .select("passage", "kept"), row_bytes=40)
+    later = places.join(firsts, "passage").where(~place.eqNullSafe(F.col("kept")))
+    in_line = Window.partitionBy("doc_id", "paragraph").orderBy("at")
+    starts = F.coalesce(F.col("at") - F.lag("at").over(in_line) > least_words + 1, F.lit(False)).cast("int")
+    return (later.withColumn("_starts", starts).withColumn("_stretch", F.sum("_starts").over(in_line)).groupBy("doc_id", "paragraph", "_stretch")
+                 .agg(F.min("at").alias("first_word"), (F.max("at") + least_words - 1).alias("last_word"), F.min(F.struct("kept", "passage")).alias("_k"))
+                 .select("doc_id", "paragraph", "first_word", "last_word", "_k.passage", F.col("_k.kept.doc_id").alias("kept_doc_id"), F.col("_k.kept.paragraph").alias("kept_paragraph")))
+
+
 def minhash(places: DataFrame, registers: int = REGISTERS) -> DataFrame:
     """The places of paragraphs with words, sketch and keys, their MinHash band keys, in place of the text."""
     bands, rows = tune_bands(registers)
@@ -127,11 +175,14 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) ->
 
     Paragraphs are similar if 0.8 of their distinct five-word shingles are common;
     those that similarity connects are one passage, and its first place, by document
-    id and paragraph, stays.  Returns doc_id, paragraph, passage (an id), kept_doc_id and
-    kept_paragraph, one row for each line to remove.
+    id and paragraph, stays.  Returns doc_id, paragraph, passage (an id), kept_doc_id,
+    kept_paragraph, first_word and last_word, one row for each line to remove, or for each
+    stretch of a line that stays otherwise; only stretches have first_word and last_word, counted from 0.
 
     Runs of shorter lines are paragraphs too.  Parts of them that repeat exactly
-    are found by themselves, also where other lines are around them.
+    are found by themselves, also where other lines are around them.  So are parts of
+    longer lines that repeat exactly with twice ``least_words`` words or more; up to ``least_words`` words may
+    stay at both ends of those.
 
     Equal paragraphs are compared once, by a hash.  Null texts have no
     paragraphs.  Null ids come first.  Rows that repeat an id and a text are one
@@ -145,8 +196,12 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) ->
     groups = counted(similarity_groups(signed, texts_of), row_bytes=24)
     places = signed.select("doc_id", "paragraph", "lines", "id").join(groups, "id", "left").withColumn("passage", F.coalesce("component", "id"))
     found = later_places(places).union(later_places(materialize(short_passages(docs, least_words))))
-    return (found.groupBy("doc_id", "paragraph").agg(F.min(F.struct("kept_doc_id", "kept_paragraph", "passage")).alias("_first"))
-                 .select("doc_id", "paragraph", "_first.passage", "_first.kept_doc_id", "_first.kept_paragraph"))
+    whole = counted(found.groupBy("doc_id", "paragraph").agg(F.min(F.struct("kept_doc_id", "kept_paragraph", "passage")).alias("_first"))
+                         .select("doc_id", "paragraph", "_first.passage", "_first.kept_doc_id", "_first.kept_paragraph"), row_bytes=48)
+    parts = repeats_in_lines(materialize(inner_passages(docs, least_words)), least_words)
+    gone = whole.select(F.col("doc_id").alias("_doc_id"), F.col("paragraph").alias("_paragraph"))
+    parts = parts.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("paragraph") == F.col("_paragraph")), "left_anti")
+    return whole.unionByName(parts, allowMissingColumns=True)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
