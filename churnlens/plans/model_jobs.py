@@ -16,7 +16,7 @@ from churnlens.operators import metrics as mt
 from churnlens.operators.inputs import model_input_check as check_inputs
 from churnlens.plans import common
 from churnlens.plans.monitoring_jobs import health_flags
-from churnlens.session import job, materialize, run_id, work_path
+from churnlens.session import job, materialize, output_path, run_id, work_path
 from churnlens.sources import write_json_row, write_lines, write_partitioned, write_table
 from churnlens.sources.reference_samples import read_reference_samples, write_reference_samples
 
@@ -207,7 +207,7 @@ def batch_scoring(spark: SparkSession, data_dir: str, model_path: str | None = N
         model_path = _TRAINED[key]
     clean = common.clean_activity(spark, data_dir)
     ts = score_ts or default_score_ts(clean)
-    out = work_path(spark, "score_store", common.data_tag(data_dir))
+    out = output_path(spark, "score_store", common.data_tag(data_dir))
     return batch_scoring_job(spark, common.first_month_features(spark, data_dir), model_path, ts, out)
 
 
@@ -281,7 +281,7 @@ def segment_retraining_job(spark: SparkSession, features: DataFrame, lifetimes:
 
 
 def _registry_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "segment_weights", common.data_tag(data_dir))
+    return output_path(spark, "segment_weights", common.data_tag(data_dir))
 
 
 @job
@@ -324,7 +324,7 @@ def segment_batch_scoring(spark: SparkSession, data_dir: str, score_ts=None) ->
         segment_retraining(spark, data_dir)
     clean = common.clean_activity(spark, data_dir)
     ts = score_ts or default_score_ts(clean)
-    out = work_path(spark, "segment_score_store", common.data_tag(data_dir))
+    out = output_path(spark, "segment_score_store", common.data_tag(data_dir))
     return segment_batch_scoring_job(spark, common.first_month_features(spark, data_dir),
                                      _registry_path(spark, data_dir), ts, out)
 
@@ -339,7 +339,7 @@ def segment_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFram
 @job
 def segment_reference_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each segment's training values, stored as JSON at its reference location and read back."""
-    root, configs = root or work_path(spark, "segment_references", common.data_tag(data_dir)), common.segment_configs(spark, data_dir)
+    root, configs = root or output_path(spark, "segment_references", common.data_tag(data_dir)), common.segment_configs(spark, data_dir)
     write_reference_samples(common.first_month_features(spark, data_dir), configs, root)
     return read_reference_samples(spark, configs, root)
 

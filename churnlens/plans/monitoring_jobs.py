@@ -12,7 +12,7 @@ from churnlens.operators import monitoring as mon
 from churnlens.operators.calibration import apply_calibration, fit_isotonic, isotonic_by
 from churnlens.operators.drift import drift_by, in_cells, reference_cells
 from churnlens.plans import common
-from churnlens.session import job, materialize, run_id, work_path
+from churnlens.session import job, materialize, output_path, run_id, work_path
 from churnlens.sources import append_metrics, write_partitioned, write_table
 
 #: Columns of a score store that the health check reads.
@@ -157,7 +157,7 @@ def model_health_check_job(spark: SparkSession, scores: DataFrame, ref_counts: D
 @job
 def model_health_check(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """The headline health row for the snapshot (default 2025-10-01), added to the metrics log of the data folder."""
-    log = work_path(spark, "metrics_log", common.data_tag(data_dir))
+    log = output_path(spark, "metrics_log", common.data_tag(data_dir))
     return model_health_check_job(spark, _scores(spark, data_dir), common.deposit_reference(spark, data_dir), log, snapshot)
 
 
@@ -180,7 +180,7 @@ def score_store_health_check(spark: SparkSession, data_dir: str, snapshot=None)
     """The weekly health check on stored scores laid out by night and partner, as nightly scoring writes them."""
     store = work_path(spark, "scores_by_night", run_id())
     write_partitioned(_scores(spark, data_dir).withColumn("score_date", F.to_date("score_ts")), store, ["score_date", "partner_id"])
-    log = work_path(spark, "store_metrics_log", common.data_tag(data_dir))
+    log = output_path(spark, "store_metrics_log", common.data_tag(data_dir))
     return score_store_health_check_job(spark, store, common.deposit_reference(spark, data_dir), log, snapshot)
 
 

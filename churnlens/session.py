@@ -65,10 +65,20 @@ def job(fn):
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh location below the shared checkpoint folder for one job output."""
+    """A location below the application's own checkpoint folder for one job output."""
     return "/".join([checkpoint_dir(spark), "churnlens", *parts])
 
 
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """A location for what later applications go on with: logs, models and stored scores.
+
+    It lies below ``spark.churnlens.output.dir``.  Where that isn't set, it lies below the folder named for
+    checkpoints, beside the folders that Spark makes in there for each application.
+    """
+    root = spark.conf.get("spark.churnlens.output.dir", None) or checkpoint_dir(spark).rpartition("/")[0]
+    return "/".join([root.rstrip("/"), "churnlens", *parts])
+
+
 def run_id() -> str:
     """A unique, time-ordered id for one run of a job (used to version outputs)."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
