@@ -8,7 +8,6 @@ months), never by the number of accounts.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
