@@ -2,53 +2,34 @@
 
 A window ordered over a whole table (or a whole hot group) runs in one task, and
 Spark's exact ``percentile`` keeps all of a group's values in one buffer.  Both
-break at scale.  Every exact order statistic in churnlens goes through
-:func:`cumulative_sums` instead:
-
-1. approximate edges split each group's order values into ``buckets`` ranges
-   (``percentile_approx`` is a mergeable sketch, so it is computed partially on
-   every partition);
-2. per-bucket totals form a small table whose running sums give each bucket's
-   offset;
-3. a window partitioned by (group, bucket) adds the running total inside the
-   bucket.
-
-A hot group is thereby spread over ``buckets`` tasks, and the result is exact
-because the approximate edges only decide *where* rows are summed, never *what*
-is summed.  Ties share a bucket (the bucket is the number of edges strictly
-below the value), so inclusive totals count all peers.
+break at scale.  Every exact order statistic in churnlens goes through ranges
+instead:
+
+1. the rows are written once, range-partitioned by group and order value, each
+   with the number of its range;
+2. the totals of each range form a small table, whose running sums say what lies
+   before a range;
+3. a window inside each range adds the rest.
+
+A hot group is thereby spread over many tasks.  Equal values share a range, so
+inclusive totals count all peers.  How many ranges there are follows from
+``spark.sql.shuffle.partitions`` and the size of the data, as in any shuffle.
 
 Order statistics use a second pass: with the count of values up to each distinct
 value known, the value at rank ``r`` is found by a running total over the union
 of value rows and weightless probe rows, followed by an equi-join.  No step
-joins a row to more than one other row, and nothing is collected but the
-bucket edges of a single global group.
+joins a row to more than one other row, and nothing is collected.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.session import materialize
 
-# Rows (of the already pre-aggregated input) that one window task sorts, about: the number of ranges follows from it.
-ROWS_PER_RANGE = 250_000
-MOST_RANGES = 4096
-APPROX_ACCURACY = 10000
-
-
-def _edge_bucket(edges_col, order_col):
-    """Number of (distinct, sorted) edges strictly below the value, without a lambda.
-
-    The value is merged into the edge set and its 1-based position found; a
-    value equal to an edge collapses onto it, so ties share a bucket.
-    """
-    merged = F.array_sort(F.array_union(edges_col, F.array(order_col)))
-    return (F.array_position(merged, order_col) - 1).cast("int")
-
 
 def literal_bucket(edge_values, order_col, lo=0, hi=None):
     """Binary search over literal sorted edges as nested CASE expressions (codegen friendly)."""
@@ -62,47 +43,32 @@ def literal_bucket(edge_values, order_col, lo=0, hi=None):
             .otherwise(literal_bucket(edge_values, order_col, lo, mid))
 
 
-def cumulative_sums(df: DataFrame, order: str, weights: list[str], by=(), buckets: int | None = None,
-                    prefix: str = "cum_") -> DataFrame:
+def _running(df: DataFrame, by: list[str], order: list[str], sums: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Add running values over each group in ``order``.
+
+    ``sums`` maps a new column to the total of a range and the running value inside
+    the range, which may use a window over the group columns and ``_range``.
+    """
+    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy(*by, "_range").agg(*[total.alias(f"_before_{c}") for c, (total, _) in sums.items()])
+    before = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_before_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}")
+                                            for c in sums])
+    inside = ranges.select("*", *[running.alias(f"_inside_{c}") for c, (_, running) in sums.items()])
+    # One group has a row for each range, so the table is small; with groups, adaptive execution picks the join.
+    return (inside.join(before if by else F.broadcast(before), [*by, "_range"])
+                  .select(*df.columns, *[(F.col(f"_before_{c}") + F.col(f"_inside_{c}")).alias(c) for c in sums]))
+
+
+def cumulative_sums(df: DataFrame, order: str, weights: list[str], by=(), prefix: str = "cum_") -> DataFrame:
     """Add ``<prefix><w>``: the sum of ``w`` over rows of the same group whose ``order`` is <= this row's.
 
     ``order`` must be a non-null numeric column.  Group columns in ``by`` must be
     non-null.  The result keeps every input column.
     """
     by = list(by)
-    ordc = F.col(order)
-    df = materialize(df)
-    buckets = buckets or min(MOST_RANGES, df.count() // ROWS_PER_RANGE + 2)
-    probs = [i / buckets for i in range(1, buckets)]
-    if by:
-        edges = (df.groupBy(*by)
-                   .agg(F.percentile_approx(order, probs, APPROX_ACCURACY).alias("_edges")))
-        # The sketch is order-dependent; materialise it once so every task that
-        # reads it (also after an executor loss) sees the same edges.
-        edges = materialize(edges)
-        tagged = (df.join(edges, by)
-                    .withColumn("_bucket", _edge_bucket(F.col("_edges"), ordc))
-                    .drop("_edges"))
-    else:
-        row = df.agg(F.percentile_approx(order, probs, APPROX_ACCURACY).alias("e")).first()
-        edge_values = sorted(set(row["e"] or []))
-        if edge_values:
-            tagged = df.withColumn("_bucket", literal_bucket(edge_values, ordc))
-        else:
-            tagged = df.withColumn("_bucket", F.lit(0))
-    totals = tagged.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
-    w_off = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{w}").over(w_off), F.lit(0)).alias(f"_o_{w}") for w in weights])
-    w_in = Window.partitionBy(*by, "_bucket").orderBy(ordc).rangeBetween(Window.unboundedPreceding, 0)
-    inner = tagged.select("*", *[F.sum(w).over(w_in).alias(f"_i_{w}") for w in weights])
-    # Offsets hold at most (groups x buckets) rows; for one global group that is
-    # a proven bound, so it is broadcast.  With groups, adaptive execution picks.
-    out = inner.join(offsets if by else F.broadcast(offsets), [*by, "_bucket"])
-    for w in weights:
-        out = out.withColumn(prefix + w, F.col(f"_o_{w}") + F.col(f"_i_{w}"))
-    return out.drop("_bucket", *[f"_o_{w}" for w in weights], *[f"_i_{w}" for w in weights])
+    upto = Window.partitionBy(*by, "_range").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return _running(df, by, [order], {prefix + w: (F.sum(w), F.sum(w).over(upto)) for w in weights})
 
 
 def value_counts(df: DataFrame, value: str, by=(), weight: str | None = None) -> DataFrame:
@@ -116,14 +82,13 @@ def value_counts(df: DataFrame, value: str, by=(), weight: str | None = None) ->
               .groupBy(*by, value).agg(agg.cast("long").alias("_c")))
 
 
-def ranked_counts(counts: DataFrame, value: str, by=(), buckets: int | None = None) -> DataFrame:
+def ranked_counts(counts: DataFrame, value: str, by=()) -> DataFrame:
     """Add ``_le`` (values <= this one) and ``_lt`` (values < this one) to a value-count table."""
-    out = cumulative_sums(counts, value, ["_c"], by, buckets)
+    out = cumulative_sums(counts, value, ["_c"], by)
     return out.withColumnRenamed("cum__c", "_le").withColumn("_lt", F.col("_le") - F.col("_c"))
 
 
-def values_at_ranks(ranked: DataFrame, value: str, targets: DataFrame, by=(), key: str = "_k",
-                    buckets: int | None = None) -> DataFrame:
+def values_at_ranks(ranked: DataFrame, value: str, targets: DataFrame, by=(), key: str = "_k") -> DataFrame:
     """Look up order statistics.
 
     ``ranked`` comes from :func:`ranked_counts`; ``targets`` has the group columns,
@@ -137,7 +102,7 @@ def values_at_ranks(ranked: DataFrame, value: str, targets: DataFrame, by=(), ke
     probe_rows = targets.select(*by, F.col("_rank").cast("long").alias("_pos"),
                                 F.lit(0).cast("long").alias("_w"),
                                 F.col(key).cast("long").alias(key))
-    found = (cumulative_sums(value_rows.unionByName(probe_rows), "_pos", ["_w"], by, buckets)
+    found = (cumulative_sums(value_rows.unionByName(probe_rows), "_pos", ["_w"], by)
              .where(F.col(key).isNotNull())
              .select(*by, key, F.col("cum__w").alias("_le")))
     return (found.join(ranked.select(*by, "_le", F.col(value).alias("_value")), [*by, "_le"])
@@ -148,8 +113,7 @@ def _fraction(p) -> Fraction:
     return Fraction(str(p)).limit_denominator(10**9)
 
 
-def interpolated_quantiles(df: DataFrame, value: str, probs, by=(), weight: str | None = None,
-                           buckets: int | None = None) -> DataFrame:
+def interpolated_quantiles(df: DataFrame, value: str, probs, by=(), weight: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1) among sorted values), exact.
 
     Returns (by, p, n, quantile).  Positions are computed in integers so that
@@ -158,14 +122,13 @@ def interpolated_quantiles(df: DataFrame, value: str, probs, by=(), weight: str
     """
     by = list(by)
     counts = value_counts(df, value, by, weight)
-    return quantiles_from_counts(counts, value, probs, by, buckets)
+    return quantiles_from_counts(counts, value, probs, by)
 
 
-def quantiles_from_counts(counts: DataFrame, value: str, probs, by=(),
-                          buckets: int | None = None) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, value: str, probs, by=()) -> DataFrame:
     """:func:`interpolated_quantiles` over a (by, value, _c) count table."""
     by = list(by)
-    ranked = ranked_counts(counts, value, by, buckets)
+    ranked = ranked_counts(counts, value, by)
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
     specs = []
     for k, p in enumerate(probs):
@@ -181,7 +144,7 @@ def quantiles_from_counts(counts: DataFrame, value: str, probs, by=(),
           .withColumn("_frac", F.col("_rem").cast("double") / F.col("_den").cast("double")))
     targets = (t.select(*by, (F.col("_pk") * 2).alias("_k"), F.col("_lo").alias("_rank"))
                .unionByName(t.select(*by, (F.col("_pk") * 2 + 1).alias("_k"), F.col("_hi").alias("_rank"))))
-    found = values_at_ranks(ranked, value, targets, by, "_k", buckets)
+    found = values_at_ranks(ranked, value, targets, by, "_k")
     lo = found.where(F.col("_k") % 2 == 0).select(*by, (F.col("_k") / 2).cast("int").alias("_pk"),
                                                    F.col("_value").alias("_vlo"))
     hi = found.where(F.col("_k") % 2 == 1).select(*by, ((F.col("_k") - 1) / 2).cast("int").alias("_pk"),
@@ -193,17 +156,17 @@ def quantiles_from_counts(counts: DataFrame, value: str, probs, by=(),
                       .alias("quantile")))
 
 
-def order_statistic(df: DataFrame, value: str, rank_expr, by=(), buckets: int | None = None) -> DataFrame:
+def order_statistic(df: DataFrame, value: str, rank_expr, by=()) -> DataFrame:
     """The value at 0-based rank ``rank_expr(n)`` of each group; returns (by, n, value).
 
     ``rank_expr`` maps the group-size column to a rank column.
     """
     by = list(by)
     counts = value_counts(df, value, by)
-    ranked = ranked_counts(counts, value, by, buckets)
+    ranked = ranked_counts(counts, value, by)
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))
     targets = sizes.select(*by, F.lit(0).cast("long").alias("_k"), rank_expr(F.col("n")).alias("_rank"))
-    found = values_at_ranks(ranked, value, targets, by, "_k", buckets)
+    found = values_at_ranks(ranked, value, targets, by, "_k")
     if not by:
         # One group: its size is a single scalar, so no join key is needed.
         n = sizes.first()
@@ -211,16 +174,12 @@ def order_statistic(df: DataFrame, value: str, rank_expr, by=(), buckets: int |
     return sizes.join(found, by).select(*by, "n", F.col("_value").alias(value))
 
 
-def row_ranks(df: DataFrame, order: str, tiebreak: str, by=(), buckets: int | None = None) -> DataFrame:
+def row_ranks(df: DataFrame, order: str, tiebreak: str, by=()) -> DataFrame:
     """Add ``_rank``: the 0-based position of each row in its group ordered by (order, tiebreak).
 
-    ``order`` is numeric and non-null; rows with equal ``order`` are ordered by
-    ``tiebreak`` inside their (tiny) tie group.
+    Rows with equal ``order`` may lie in several ranges, so a value that many rows
+    share is ranked by many tasks.  Group columns in ``by`` must be non-null.
     """
     by = list(by)
-    counts = df.groupBy(*by, order).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = ranked_counts(counts, order, by, buckets).select(*by, order, "_lt")
-    w_tie = Window.partitionBy(*by, order).orderBy(tiebreak)
-    return (df.join(ranked, [*by, order])
-              .withColumn("_rank", F.col("_lt") + F.row_number().over(w_tie) - 1)
-              .drop("_lt"))
+    place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(order, tiebreak))
+    return _running(df, by, [order, tiebreak], {"_rank": (F.count(F.lit(1)), place - 1)})

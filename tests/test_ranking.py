@@ -2,15 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators import ranking
 
 
 @pytest.fixture(params=["few_ranges", "many_ranges"])
-def path(request, monkeypatch):
+def path(request, spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
     if request.param == "many_ranges":
-        monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
-    return request.param
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+    yield request.param
+    for k, v in before.items():
+        spark.conf.set(k, v)
 
 
 def _sample():
@@ -49,3 +55,12 @@ def test_order_statistic_ranks(spark, path):
     df = spark.createDataFrame([(float(i),) for i in range(1, 201)], "v double")
     r = ranking.order_statistic(df, "v", lambda n: n - 3).first()
     assert r.n == 200 and r.v == 198.0
+
+
+def test_a_value_that_all_rows_share_is_ranked_in_many_ranges(spark, path):
+    df = spark.range(2000).select(F.lit(1.5).alias("v"), "id")
+    ranked = ranking.row_ranks(df, "v", "id")
+    assert ranked.where("_rank != id").count() == 0 and ranked.count() == 2000
+    if path == "many_ranges":
+        sizes = df.repartitionByRange("v", "id").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert len(sizes) > 20 and sizes.max() < 200
