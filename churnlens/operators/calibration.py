@@ -1,56 +1,43 @@
 """Monotone (isotonic) recalibration of churn scores without refitting the model.
 
-The labelled window is first reduced to one row per distinct score with its
-count and mean label; MLlib's weighted isotonic regression (pool adjacent
-violators) runs on that table, whose size is bounded by the resolution of the
-stored scores (four decimals: at most 10,001 rows), not by the number of
-predictions.  Applying the correction is an as-of lookup: ``Bucketizer``
-binary-searches the sorted distinct scores on the JVM and the bucket joins the
-small broadcast correction table.
+The labelled window is first reduced to one row per distinct score.  Scores that
+break the order are pooled in narrow ranges, and then among the blocks that are
+left.  Applying the correction is an as-of lookup by running counts, so neither
+step needs all distinct scores in one place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.operators.ranking import cumulative_sums
 from churnlens.session import materialize
 
 
 def fit_isotonic(window: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """(score, n, mean_label, calibrated): the non-decreasing least-squares fit at each distinct score."""
-    agg = (window.where(F.col(label).isNotNull())
-                 .groupBy(F.col(score).alias("score"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(label).cast("double")).alias("mean_label")))
-    model = IsotonicRegression(featuresCol="score", labelCol="mean_label", weightCol="_w",
-                               predictionCol="calibrated", isotonic=True) \
-        .fit(agg.withColumn("_w", F.col("n").cast("double")))
-    return (model.transform(agg)
-                 .select(F.col("score").cast("double"), F.col("n").cast("long"), "mean_label",
-                         F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0)).alias("calibrated")))
+    return isotonic_by(window, [], label, score)
 
 
 def apply_calibration(scores: DataFrame, table: DataFrame, score: str = "score") -> DataFrame:
     """Add ``calibrated``: the correction at the largest fitted score <= score (the smallest below all).
 
-    The fitted scores are gathered once (bounded by score resolution) as the
-    splits of a ``Bucketizer``.
+    Distinct scores and fitted scores are put in one order.  The number of fitted
+    scores up to a place names the one that applies there.  Null and NaN scores,
+    and all scores where nothing is fitted, get null.
     """
-    points = table.select("score", "calibrated").orderBy("score").collect()
-    if not points:
-        return scores.withColumn("calibrated", F.lit(None).cast("double"))
-    splits = [float("-inf")] + [p["score"] for p in points] + [float("inf")]
-    lookup = scores.sparkSession.createDataFrame(
-        [(0, points[0]["calibrated"])] + [(i + 1, p["calibrated"]) for i, p in enumerate(points)],
-        "_bucket int, calibrated double")
-    bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_b", handleInvalid="keep") \
-        .transform(scores.withColumn("_s", F.col(score))).withColumn("_bucket", F.col("_b").cast("int"))
-    return (bucketed.join(F.broadcast(lookup), "_bucket", "left")
-                    .drop("_b", "_bucket", "_s"))
+    value = F.col(score).cast("double")
+    points = table.select(F.col("score").cast("double").alias("_at"), "calibrated", F.lit(1).alias("_point"))
+    asked = (scores.where(value.isNotNull() & ~F.isnan(value)).select(value.alias("_at")).distinct()
+                   .select("_at", F.lit(None).cast("double").alias("calibrated"), F.lit(0).alias("_point")))
+    order = materialize(cumulative_sums(points.unionByName(asked), "_at", ["_point"]))
+    fitted = order.where("_point = 1").select(F.col("cum__point").alias("_nth"), "calibrated")
+    found = (order.where("_point = 0").select("_at", F.greatest("cum__point", F.lit(1)).alias("_nth"))
+                  .join(fitted, "_nth").select("_at", "calibrated"))
+    return scores.join(found, value == F.col("_at"), "left").drop("_at")
 
 
 #: Score ranges that are pooled on their own before a group's ranges meet.
@@ -75,12 +62,14 @@ def isotonic_by(window: DataFrame, by: list[str], label: str = "label", score: s
 
     Violators are pooled inside narrow ranges of scores first, and then among the
     blocks that are left.  The order of pooling doesn't change the fit, and no task
-    gets all scores of a large group.
+    gets all scores of a large group: means of 0/1 labels that rise from block to
+    block leave at most about N^(2/3) blocks of N rows in a range.  Without ``by``,
+    all rows are one group.
     """
     points = (window.where(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("score"))
                     .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("total"))
                     .withColumn("part", F.floor(F.col("score") * RANGES)))
-    keys = ", ".join(f"{c} {t}" for c, t in window.select(*by).dtypes)
+    keys = "".join(f"{c} {t}, " for c, t in window.select(*by).dtypes)
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("score")
@@ -91,7 +80,7 @@ def isotonic_by(window: DataFrame, by: list[str], label: str = "label", score: s
         groups = pdf.groupby(pool_violators(pdf["total"].to_numpy(), pdf["n"].to_numpy()))
         return pdf.assign(calibrated=groups["total"].transform("sum") / groups["n"].transform("sum"))[[*by, "block", "calibrated"]]
 
-    local = materialize(points.groupBy(*by, "part").applyInPandas(within, f"{keys}, score double, n long, total double, part long, block double"))
+    local = materialize(points.groupBy(*by, "part").applyInPandas(within, f"{keys}score double, n long, total double, part long, block double"))
     blocks = local.groupBy(*by, "block").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    fitted = blocks.groupBy(*by).applyInPandas(among, f"{keys}, block double, calibrated double")
+    fitted = blocks.groupBy(*by).applyInPandas(among, f"{keys}block double, calibrated double")
     return local.join(fitted, [*by, "block"]).select(*by, "score", "n", (F.col("total") / F.col("n")).alias("mean_label"), "calibrated")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.ranking import cumulative_sums, quantiles_from_counts, value_counts
+from churnlens.operators.ranking import cumulative_sums, quantiles_from_counts
+from churnlens.session import materialize
 
 
 def labelled(df: DataFrame, label: str = "label") -> DataFrame:
@@ -21,13 +22,15 @@ def labelled(df: DataFrame, label: str = "label") -> DataFrame:
     return df.where(F.col(label).isNotNull())
 
 
-def score_counts(df: DataFrame, by=(), label: str = "label", score: str = "score") -> DataFrame:
-    """(by, score, p, n): positives and negatives per distinct score, with TP and FP at or above it."""
-    by = list(by)
-    counts = df.groupBy(*by, F.col(score).alias("score")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("p"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("n"))
-    ranked = cumulative_sums(counts.withColumn("_desc", -F.col("score")), "_desc", ["p", "n"], by)
+def score_totals(df: DataFrame, by=(), label: str = "label", score: str = "score") -> DataFrame:
+    """(by, score, p, n): positives and negatives per distinct score of the labelled rows."""
+    return labelled(df, label).groupBy(*by, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n"))
+
+
+def score_counts(totals: DataFrame, by=()) -> DataFrame:
+    """:func:`score_totals` with tp and fp, the positives and negatives at or above each score."""
+    ranked = cumulative_sums(totals.withColumn("_desc", -F.col("score")), "_desc", ["p", "n"], by)
     return ranked.withColumnRenamed("cum_p", "tp").withColumnRenamed("cum_n", "fp").drop("_desc")
 
 
@@ -38,9 +41,11 @@ def ranking_metrics(df: DataFrame, by=(), label: str = "label", score: str = "sc
     average precision = sum over scores of p * TP / (TP + FP) / P (a step sum).
     Null on a zero denominator.
     """
-    by = list(by)
-    sc = score_counts(labelled(df, label), by, label, score)
-    agg = sc.groupBy(*by).agg(
+    return _ranking(score_totals(df, by, label, score), by)
+
+
+def _ranking(totals: DataFrame, by) -> DataFrame:
+    agg = score_counts(totals, by).groupBy(*by).agg(
         F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"),
         F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("_auc_num"),
         F.sum(F.when(F.col("p") > 0, F.col("p").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp")))
@@ -53,7 +58,7 @@ def ranking_metrics(df: DataFrame, by=(), label: str = "label", score: str = "sc
 
 def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One point per distinct score threshold plus the origin; collinear points are kept."""
-    sc = score_counts(labelled(df, label), (), label, score)
+    sc = score_counts(score_totals(df, (), label, score))
     totals = sc.agg(F.sum("p").alias("P"), F.sum("n").alias("N")).first()
     p_all, n_all = totals["P"] or 0, totals["N"] or 0
     pts = sc.select(F.col("score").alias("threshold"),
@@ -134,65 +139,70 @@ def classification_report(cm: DataFrame) -> DataFrame:
                 .select("row_name", "precision", "recall", "f1", F.col("support").cast("long")))
 
 
-def calibration_bins(df: DataFrame, n_bins: int = 10, by=(), label: str = "label",
-                     score: str = "score") -> DataFrame:
-    """Labelled rows with ``bin``: the number of interior quantile edges strictly below the score.
+def calibration_bins(totals: DataFrame, n_bins: int = 10, by=()) -> DataFrame:
+    """:func:`score_totals` with ``bin``: the number of interior quantile edges strictly below the score.
 
     Edges are the interpolated quantiles at 0, 1/B, ..., 1 with duplicates
     removed and the first and last dropped, so bins are closed on the right and
     a constant score gives a single bin.  Edges are computed per group (at most
-    B + 1 values each) and joined back by group.
+    B + 1 values each) and meet the distinct scores, never the rows.  ``totals``
+    is read several times, so it should be a stored table.
     """
     by = list(by)
-    d = labelled(df, label)
-    probs = [k / n_bins for k in range(n_bins + 1)]
-    q = quantiles_from_counts(value_counts(d, score, by), score, probs, by)
-    edges = q.groupBy(*by).agg(F.array_sort(F.array_distinct(F.collect_list("quantile"))).alias("_e"))
-    n_e = F.size(F.col("_e"))
-    interior = F.when(n_e > 2, F.slice(F.col("_e"), F.lit(2), n_e - 2)).otherwise(
-        F.array().cast("array<double>"))
-    edges = edges.select(*by, interior.alias("_edges"))
-    merged = F.array_sort(F.array_union(F.col("_edges"), F.array(F.col(score))))
-    below = F.array_position(merged, F.col(score)) - 1
+    counts = totals.where(F.col("score").isNotNull()).select(*by, "score", (F.col("p") + F.col("n")).alias("_c"))
+    q = quantiles_from_counts(counts, "score", [k / n_bins for k in range(n_bins + 1)], by)
+    edges = q.groupBy(*by).agg(F.array_sort(F.collect_set("quantile")).alias("_edges"))
     if by:
-        joined = d.join(edges, by)
+        binned = totals.join(edges, by)
+        inner = [F.when(F.size("_edges") > k + 1, F.get("_edges", F.lit(k))) for k in range(1, n_bins)]
     else:
-        e = edges.first()
-        joined = d.withColumn("_edges", F.array(*[F.lit(x) for x in (e["_edges"] if e else [])]).cast("array<double>"))
-    return joined.withColumn("bin", below.cast("int")).drop("_edges")
+        binned = totals
+        inner = [F.lit(e) for e in edges.first()["_edges"][1:-1]]
+    below = sum((F.when(F.col("score") > e, 1).otherwise(0) for e in inner), F.lit(0))
+    return binned.select(*totals.columns, F.when(F.col("score").isNotNull(), below).alias("bin"))
 
 
 def reliability_curve(df: DataFrame, n_bins: int = 10, by=(), label: str = "label",
                       score: str = "score") -> DataFrame:
     """(by, bin, n, mean_score, observed_rate) per non-empty quantile bin of score."""
-    by = list(by)
-    b = calibration_bins(df, n_bins, by, label, score)
-    return b.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_score"),
-                                     F.avg(F.col(label).cast("double")).alias("observed_rate"))
+    n = F.sum(F.col("p") + F.col("n"))
+    return (calibration_bins(materialize(score_totals(df, by, label, score)), n_bins, by).groupBy(*by, "bin")
+            .agg(n.alias("n"), (F.sum(F.col("score") * (F.col("p") + F.col("n"))) / n).alias("mean_score"),
+                 (F.sum("p") / n).alias("observed_rate")))
 
 
 def expected_calibration_error(df: DataFrame, n_bins: int = 10, by=(), label: str = "label",
                                score: str = "score") -> DataFrame:
-    """(by, ece, n_bins, n): sum over bins of |sum label - sum score| divided by n."""
-    by = list(by)
-    b = calibration_bins(df, n_bins, by, label, score)
-    per_bin = b.groupBy(*by, "bin").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.abs(F.sum(F.col(label).cast("double")) - F.sum(score)).alias("_gap"))
+    """(by, ece, n_bins, n): sum over bins of |sum label - sum score| divided by n; no row without labels."""
+    return _calibration_error(materialize(score_totals(df, by, label, score)), n_bins, by)
+
+
+def _calibration_error(totals: DataFrame, n_bins: int, by) -> DataFrame:
+    rows = F.col("p") + F.col("n")
+    per_bin = calibration_bins(totals, n_bins, by).groupBy(*by, "bin").agg(
+        F.sum(rows).alias("_n"), F.abs(F.sum("p") - F.sum(F.col("score") * rows)).alias("_gap"))
     return per_bin.groupBy(*by).agg(
-        (F.sum("_gap") / F.sum("_n")).alias("ece"),
+        F.try_divide(F.sum("_gap"), F.sum("_n")).alias("ece"),
         F.count(F.lit(1)).cast("int").alias("n_bins"),
-        F.sum("_n").cast("long").alias("n"))
+        F.sum("_n").cast("long").alias("n")).where("n > 0")
 
 
 def model_quality(df: DataFrame, by=(), n_bins: int = 10, label: str = "label",
                   score: str = "score") -> DataFrame:
-    """(by, n, n_pos, auc_roc, auc_pr, brier, ece) for each group of labelled rows."""
+    """(by, n, n_pos, auc_roc, auc_pr, brier, ece) for each group of labelled rows.
+
+    All metrics come from one table of counts per distinct score.
+    """
     by = list(by)
-    keys = by or ["_all"]
-    d = df if by else df.withColumn("_all", F.lit(1))
-    rk = ranking_metrics(d, keys, label, score)
-    br = brier(d, keys, label, score)
-    ece = expected_calibration_error(d, n_bins, keys, label, score).select(*keys, "ece")
-    out = br.join(rk, keys).join(ece, keys, "left")
+    totals = materialize(score_totals(df, by, label, score))
+    s, n = F.col("score"), F.sum(F.col("p") + F.col("n"))
+    error = totals.groupBy(*by).agg(
+        F.try_divide(F.sum(F.col("p") * F.pow(s - 1, F.lit(2)) + F.col("n") * F.pow(s, F.lit(2))),
+                     F.sum(F.when(s.isNotNull(), F.col("p") + F.col("n")))).alias("brier"), n.alias("n"))
+    ranks, ece = _ranking(totals, by), _calibration_error(totals, n_bins, by).select(*by, "ece")
+    if by:
+        out = error.join(ranks, by).join(ece, by, "left")
+    else:  # one row each, put side by side without a join
+        rows = error.unionByName(ranks, allowMissingColumns=True).unionByName(ece, allowMissingColumns=True)
+        out = rows.agg(*[F.max(c).alias(c) for c in rows.columns]).where("n > 0")
     return out.select(*by, F.col("n").cast("long"), "n_pos", "auc_roc", "auc_pr", "brier", "ece")

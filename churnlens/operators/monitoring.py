@@ -57,7 +57,12 @@ def health_rows(window_rows: DataFrame, ref_counts: DataFrame, by: list[str], bi
     quality = model_quality(window_rows, by, bins)
     drift = drift_by(window_rows.select(*by, "feature_total_deposit_log"), ref_counts,
                      "feature_total_deposit_log", by, bins).select(*by, F.col("kl").alias("psi_total_deposit_log"))
-    return quality.join(drift, by, "left").select(
+    if by:
+        rows = quality.join(drift, by, "left")
+    else:  # a single number
+        row = drift.first()
+        rows = quality.withColumn("psi_total_deposit_log", F.lit(row and row[0]).cast("double"))
+    return rows.select(
         *by, "auc_roc", "auc_pr", "brier", "ece", "psi_total_deposit_log", F.col("n").alias("n_records"))
 
 
@@ -65,11 +70,11 @@ def model_health_check(scores: DataFrame, ref_counts: DataFrame, snapshot=None,
                        bins: int = 10) -> DataFrame:
     """One headline row of ranking quality, calibration and drift for the window; empty window raises."""
     s = _as_date(snapshot)
-    win = labelled_window(scores, s, days).withColumn("snapshot", F.lit(s))
+    win = labelled_window(scores, s, days)
     if win.limit(1).count() == 0:
         raise ValueError(f"no labelled predictions in the {days}-day window ending {s}")
-    rows = health_rows(win, ref_counts, ["snapshot"], bins)
-    return rows.select("snapshot", F.lit(days).cast("int").alias("window_days"), "auc_roc", "auc_pr",
+    rows = health_rows(win, ref_counts, [], bins)
+    return rows.select(F.lit(s).alias("snapshot"), F.lit(days).cast("int").alias("window_days"), "auc_roc", "auc_pr",
                        "brier", "ece", "psi_total_deposit_log", F.col("n_records").cast("long"))
 
 

@@ -8,10 +8,11 @@ months), never by the number of accounts.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.ranking import cumulative_sums
+
 Z_95 = 1.959964  # two-sided 95% normal quantile of the confidence band
 
 
@@ -136,7 +137,7 @@ def concordance_index(df: DataFrame, duration: str = "duration", score: str = "s
     are aggregated to (duration, score, event) cells; each cell is then repeated
     once per event duration it is compared against (durations are whole
     months, so at most one copy per month), and concordance is a running count
-    over descending score within each event duration.  No account is ever
+    over descending score within each event duration, taken over ranges of scores.  No account is ever
     paired with another account.
     """
     cells = df.groupBy(F.col(duration).cast("long").alias("_t"), F.col(score).cast("double").alias("_s"),
@@ -147,18 +148,14 @@ def concordance_index(df: DataFrame, duration: str = "duration", score: str = "s
                    .join(event_times, "_u")
                    .where((F.col("_t") > F.col("_u")) | (~F.col("_e")))
                    .groupBy("_u", "_s").agg(F.sum("_c").alias("_w")))
-    probes = cells.where("_e").select(F.col("_t").alias("_u"), "_s", F.col("_c").alias("_ci"))
-    w_ge = Window.partitionBy("_u").orderBy(F.col("_s").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy("_u")
-    # Greater-or-equal counts at each probe score: union probes in with zero weight.
-    both = (spread.select("_u", "_s", "_w", F.lit(None).cast("long").alias("_ci"))
-            .unionByName(probes.select("_u", "_s", F.lit(0).cast("long").alias("_w"), "_ci")))
-    w_eq = Window.partitionBy("_u", "_s")
-    both = (both.withColumn("_ge", F.sum("_w").over(w_ge))
-                .withColumn("_eq", F.sum("_w").over(w_eq))
-                .withColumn("_tot", F.sum("_w").over(w_all)))
-    per = both.where(F.col("_ci").isNotNull())
-    conc = F.col("_ci").cast("double") * ((F.col("_ge") - F.col("_eq")) + 0.5 * F.col("_eq"))
+    none = F.lit(0).cast("long")
+    both = (spread.select("_u", "_s", "_w", none.alias("_ci"))
+            .unionByName(cells.where("_e").select(F.col("_t").alias("_u"), "_s", none.alias("_w"), F.col("_c").alias("_ci")))
+            .groupBy("_u", (-F.col("_s")).alias("_desc")).agg(F.sum("_w").alias("_w"), F.sum("_ci").alias("_ci")))
+    # cum__w counts the comparable rows with this score or a greater one.
+    per = cumulative_sums(both, "_desc", ["_w"], ["_u"])
+    per = per.join(per.groupBy("_u").agg(F.sum("_w").alias("_tot")), "_u").where("_ci > 0")
+    conc = F.col("_ci").cast("double") * (F.col("cum__w") - 0.5 * F.col("_w"))
     comp = F.col("_ci").cast("decimal(19,0)") * F.col("_tot").cast("decimal(19,0)")
     out = per.agg(F.sum(comp).cast("long").alias("comparable"), F.sum(conc).cast("double").alias("concordant"))
     return out.select(F.coalesce("comparable", F.lit(0)).cast("long").alias("comparable"),

@@ -116,8 +116,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def expected_calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration error over 10 quantile bins of all labelled stored scores."""
-    d = _scores(spark, data_dir).withColumn("_all", F.lit(1))
-    return mt.expected_calibration_error(d, 10, ["_all"]).select("ece", "n_bins", "n")
+    return mt.expected_calibration_error(_scores(spark, data_dir), 10)
 
 
 @job
@@ -130,9 +129,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reliability_curve(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """Mean score against observed churn per quantile bin on the labelled window."""
-    win = mon.labelled_window(_scores(spark, data_dir), snapshot).withColumn("_all", F.lit(1))
-    return mt.reliability_curve(win, 10, ["_all"]).select("bin", F.col("n").cast("long"), "mean_score",
-                                                          "observed_rate")
+    win = mon.labelled_window(_scores(spark, data_dir), snapshot)
+    return mt.reliability_curve(win, 10)
 
 
 @job

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -31,9 +32,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
 
 
 def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Hash-cluster rows by the output partition columns over the cluster's task slots."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, slots), *partition_by)
+    """Order rows by the output partition columns over many tasks.
+
+    Small partitions share a task, and one with many rows is split by a hash of its
+    rows, so it gets several files from several tasks.
+    """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(tasks, *partition_by, F.xxhash64(*df.columns))
 
 
 def write_survival_curve(curve: DataFrame, path: str) -> None:
