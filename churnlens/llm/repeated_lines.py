@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.mixing import WORD
@@ -12,6 +12,8 @@ from churnlens.session import materialize
 #: A repeated run is removed if it has this many lines, or if one line or two neighbouring lines of it have LONG_LINE words.
 RUN_LINES = 3
 LONG_LINE = 50
+#: Repeated lines that follow each other stay if they have fewer words together, as closing braces and blank lines do.
+RUN_WORDS = 10
 
 
 def _lines(text: Column) -> Column:
@@ -78,9 +80,22 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int =
                  .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("begin", F.col("begin") + F.col("lines") - 1)))).alias("lines")))
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE) -> DataFrame:
+def stretches(repeated: DataFrame) -> DataFrame:
+    """The lines of :func:`repeated_lines` as stretches of neighbours: _row and stretches (first and last line of each)."""
+    document = ["_row", "doc_id"]
+    before = F.row_number().over(Window.partitionBy(*document).orderBy("line"))
+    return (repeated.select(*document, F.explode("lines").alias("line")).withColumn("_gap", F.col("line") - before)
+                    .groupBy(*document, "_gap").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+                    .groupBy(*document).agg(F.collect_list(F.struct("first", "last")).alias("stretches")).drop("doc_id"))
+
+
+def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE,
+                          run_words: int = RUN_WORDS) -> DataFrame:
     """The documents without the runs of lines that repeat earlier ones.
 
+    Neighbouring lines with fewer than ``run_words`` words together are left in,
+    however often they repeat.
+
     Keeps all rows and columns of ``docs``; text has the lines that are left, and
     lines_removed tells how many went.  A text of which no line is left is empty.
 
@@ -88,13 +103,16 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line
     document and get the same result.  Null ids come first in the order of places.
     A column of the name lines_removed is replaced.
     """
-    gone = counted(repeated_lines(docs, run_lines, long_line).select(F.col("_row").alias("_gone_row"), F.col("lines").alias("_gone")), row_bytes=100)
+    gone = counted(stretches(repeated_lines(docs, run_lines, long_line)).withColumnsRenamed({"_row": "_gone_row", "stretches": "_stretches"}),
+                   row_bytes=40 + 32 * F.size("_stretches"))
     docs = docs.drop("lines_removed")
     rows = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["_gone_row"], "left")
-    split = _lines(F.col("text"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone"))
+    wordy = F.filter("_stretches", lambda s: _words(F.array_join(F.slice("_split", s["first"] + 1, s["last"] - s["first"] + 1), "\n")) >= run_words)
+    rows = (rows.withColumn("_split", F.when(F.col("_stretches").isNotNull(), _lines(F.col("text"))))
+                .withColumn("_gone", F.flatten(F.transform(wordy, lambda s: F.sequence(s["first"], s["last"])))))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), F.col("_gone"))
     kept = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(F.col("_split"), i)), "\n"))
-    return (rows.withColumn("_split", F.when(F.col("_gone").isNotNull(), split)).withColumn("text", kept)
+    return (rows.withColumn("text", kept)
                 .select(*docs.columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.session import checkpoint_dir, configure, materialize
@@ -18,13 +18,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def counted(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
+def counted(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Write ``df`` once, and mark it for a broadcast if its rows fit in ``limit`` bytes.
 
-    A larger table is joined by a shuffle; the result is the same.
+    ``row_bytes`` is a column where rows hold lists of any length.  A larger table is
+    joined by a shuffle; the result is the same.
     """
     df = materialize(df)
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+    return F.broadcast(df) if (df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit else df
 
 
 def fold(number, text_id: str = "doc_id"):
