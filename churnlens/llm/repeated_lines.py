@@ -12,8 +12,8 @@ from churnlens.session import materialize
 #: A repeated run is removed if it has this many lines, or if one line or two neighbouring lines of it have LONG_LINE words.
 RUN_LINES = 3
 LONG_LINE = 50
-#: Repeated lines that follow each other stay if they have fewer words together, as closing braces and blank lines do.
-RUN_WORDS = 10
+#: Repeated lines that follow each other stay if they have fewer words of letters or digits, as closing braces and blank lines do.
+RUN_WORDS = 3
 
 
 def _lines(text: Column) -> Column:
@@ -93,7 +93,7 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line
                           run_words: int = RUN_WORDS) -> DataFrame:
     """The documents without the runs of lines that repeat earlier ones.
 
-    Neighbouring lines with fewer than ``run_words`` words together are left in,
+    Neighbouring lines with fewer than ``run_words`` words of letters or digits are left in,
     however often they repeat.
 
     Keeps all rows and columns of ``docs``; text has the lines that are left, and
@@ -107,7 +107,8 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line
                    row_bytes=40 + 32 * F.size("_stretches"))
     docs = docs.drop("lines_removed")
     rows = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["_gone_row"], "left")
-    wordy = F.filter("_stretches", lambda s: _words(F.array_join(F.slice("_split", s["first"] + 1, s["last"] - s["first"] + 1), "\n")) >= run_words)
+    wordy = F.filter("_stretches", lambda s: F.regexp_count(
+        F.array_join(F.slice("_split", s["first"] + 1, s["last"] - s["first"] + 1), "\n"), F.lit(r"[\p{L}\p{N}]+")) >= run_words)
     rows = (rows.withColumn("_split", F.when(F.col("_stretches").isNotNull(), _lines(F.col("text"))))
                 .withColumn("_gone", F.flatten(F.transform(wordy, lambda s: F.sequence(s["first"], s["last"])))))
     left = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), F.col("_gone"))
