@@ -65,13 +65,26 @@ def prob_minhash(owner: np.ndarray, item: np.ndarray, weight: np.ndarray, texts:
     return kept
 
 
+def plain_minhash(signature: np.ndarray, owner: np.ndarray, item: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Signatures of the same sets with equal weights, which differ only for texts that repeat a shingle."""
+    plain = signature.copy()
+    if repeats.any():
+        of, number = repeats[owner], np.cumsum(repeats) - 1
+        plain[repeats] = prob_minhash(number[owner[of]], item[of], np.ones(int(of.sum())), int(repeats.sum()), signature.shape[1])
+    return plain
+
+
 def text_id(text: Column) -> Column:
     """A 64-bit hash by which equal texts are one, with letters in lower case; null counts as empty."""
     return F.xxhash64(F.lower(F.coalesce(text, F.lit(""))))
 
 
 def signatures(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
-    """doc_id, id (of the text), words, distinct (how many distinct shingles), sketch, and the band keys, none for a text without words."""
+    """doc_id, id (of the text), words, distinct (how many distinct shingles), sketch, and the band keys, none for a text without words.
+
+    A text that repeats shingles has the keys of its weighted signature and those of its plain one.  By the second it
+    meets texts with the same shingles however often each repeats them.
+    """
     bands, rows = tune_bands(registers)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +93,13 @@ def signatures(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
             owner, item, weight = weighted_shingles(*shingles(w, SHINGLE_WORDS))
             signature = prob_minhash(owner, item, weight, batch.num_rows, registers)
             distinct = np.bincount(owner, minlength=batch.num_rows).astype(np.int32)
-            keys = band_keys(signature, bands, rows)
-            some = w.counts > 0
-            ends = np.concatenate([[0], np.cumsum(some * bands)])
+            repeats = np.bincount(owner, weight > 1, batch.num_rows) > 0
+            plain = plain_minhash(signature, owner, item, repeats)
+            keys = np.concatenate([band_keys(signature, bands, rows), band_keys(plain, bands, rows)], axis=1)
+            used = np.repeat(np.stack([w.counts > 0, repeats], axis=1), bands, axis=1)
+            ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("id"), pa.array(w.counts.astype(np.int32)), pa.array(distinct), sketch(signature), lists(keys[some].ravel(), ends, pa.int64())],
+                [batch.column("doc_id"), batch.column("id"), pa.array(w.counts.astype(np.int32)), pa.array(distinct), sketch(plain), lists(keys[used], ends, pa.int64())],
                 ["doc_id", "id", "words", "distinct", "sketch", "keys"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_id(F.col("text")).alias("id"), "text")
@@ -96,7 +111,7 @@ def near_duplicates(docs: DataFrame, registers: int = REGISTERS) -> DataFrame:
 
     Two documents are linked if at least 0.8 of their distinct five-word shingles
     are common, with A-Z in lower case; groups are what links connect.  Bands of
-    weighted signatures find the candidates.  Equal texts are compared as one, so
+    signatures, weighted by how often a shingle occurs and plain, find the candidates.  Equal texts are compared as one, so
     thousands of copies cost no more than one.
 
     One row per input row.  The document with the least id of a group is kept.
