@@ -23,6 +23,8 @@ WIDTH = 16
 HELD_WORDS = 1 << 18
 NOISE = 64
 BATCH = 4096
+#: Models that the last task averages.
+MERGED = 32
 _SHAPE = np.uint64(63)
 
 
@@ -178,7 +180,10 @@ def train(docs: DataFrame, lexicon: Lexicon) -> LogBilinear:
             yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())], ["seen", "model"])
 
     kind = "seen long, model binary"
-    parts = docs.select("text").mapInArrow(learn, kind).repartition(16).mapInArrow(average, kind).coalesce(1).mapInArrow(average, kind).collect()
+    # each level has a shuffle of its own, so that no task reads more than its share of the models of the level before
+    models = docs.select("text").mapInArrow(learn, kind).withColumn("part", F.spark_partition_id())
+    models = models.repartition("part").drop("part").mapInArrow(average, kind)
+    parts = models.repartition(MERGED).mapInArrow(average, kind).repartition(1).mapInArrow(average, kind).collect()
     model = LogBilinear(lexicon.totals)
     if parts:
         model.load(np.frombuffer(parts[0]["model"], dtype=np.float32))
