@@ -6,8 +6,9 @@ sought, conflicts are found before inactive rows go (an all-zero twin still
 removes its account), logs are taken before capping, and caps and frequency
 ranks are computed while negative-tenure rows are still present.
 
-Per-account windows only run after key conflicts are removed, when an account
-has at most one row per month, so no window partition can grow with the data.
+All steps go by account, so the rows are dealt out by account once and every step
+works where they then lie: exact repeats, key conflicts and the windows of an account
+need no further shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from churnlens.functions import (
     nonfinite_to_null,
     signed_log1p,
 )
-from churnlens.operators.ranking import order_statistic, ranked_counts, value_counts, values_at_ranks
+from churnlens.operators.ranking import column_order_statistics, ranked_counts, value_counts, values_at_ranks
+from churnlens.session import materialize
 
 AMOUNTS = ["total_deposit", "total_handle", "total_ngr"]
 RAW_COLUMNS = [
@@ -50,10 +52,10 @@ def _account_by_month():
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns (nulls equal, NaN equals NaN).
 
-    Spark's distinct aggregates partially on every partition, so a row repeated
-    millions of times collapses before the shuffle.
+    Equal rows are of one account.  Dealing the rows out by account first keeps the hash
+    tables of distinct rows as small as a partition, and later steps by account need no new shuffle.
     """
-    return df.dropDuplicates()
+    return df.repartition("account_id").dropDuplicates()
 
 
 def null_nan_amounts(df: DataFrame) -> DataFrame:
@@ -73,9 +75,10 @@ def key_conflicts(distinct_rows: DataFrame, keys=("account_id", "activity_month"
 
 
 def drop_conflicted_accounts(distinct_rows: DataFrame) -> DataFrame:
-    """Remove every row of any account with a key conflict in any month (anti join)."""
-    conflicted = key_conflicts(distinct_rows).select("account_id").distinct()
-    return distinct_rows.join(conflicted, "account_id", "left_anti")
+    """Remove every row of any account with a key conflict in any month; rows without an account stay."""
+    in_month = F.count(F.lit(1)).over(Window.partitionBy("account_id", "activity_month"))
+    return (distinct_rows.withColumn("_in_month", in_month).withColumn("_most", F.max("_in_month").over(_account()))
+                         .where((F.col("_most") == 1) | F.col("account_id").isNull()).drop("_in_month", "_most"))
 
 
 def active_rows(df: DataFrame) -> DataFrame:
@@ -197,23 +200,14 @@ def winsorize_caps(df: DataFrame, columns=("total_deposit", "total_handle"), upp
     """Upper caps at the order statistic x(n - floor(upper * n)) of each column, and values above them.
 
     Returns (column_name, n, cap, n_capped).  Nothing is interpolated, so the
-    default leaves columns with fewer than 100 values unchanged.  The columns are
-    unpivoted into one (column_name, value) table and ranked per column with
-    the distributed order statistic, never in one task.
+    default leaves columns with fewer than 100 values unchanged.  ``df`` is read
+    several times, so it should be a stored table.
     """
     f = Fraction(str(upper)).limit_denominator(10**9)
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
-    ])).alias("_cv")).select("_cv.*")
-    caps = order_statistic(
-        long, "value",
-        lambda n: (n - F.floor(n * f.numerator / f.denominator) - 1).cast("long"),
-        by=["column_name"])
-    above = (long.join(caps.select("column_name", F.col("value").alias("cap")), "column_name")
-                 .groupBy("column_name").agg(F.count_if(F.col("value") > F.col("cap")).alias("n_capped")))
-    return (caps.join(above, "column_name")
-                .select("column_name", F.col("n").cast("long"), F.col("value").alias("cap"),
-                        F.col("n_capped").cast("long")))
+    sizes = df.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    ranks = {c: [n - n * f.numerator // f.denominator - 1] for c, n in sizes.items() if n}
+    caps = [(c, sizes[c], cap, sizes[c] - upto) for c, _, cap, upto in column_order_statistics(df, ranks, sizes)]
+    return df.sparkSession.createDataFrame(caps, "column_name string, n long, cap double, n_capped long")
 
 
 def winsorize(df: DataFrame, columns=tuple(AMOUNTS), lower: float = 0.01, upper: float = 0.01) -> DataFrame:
@@ -270,7 +264,8 @@ def cleaning_stages(raw: DataFrame, upper: float = 0.01, caps: dict | None = Non
     """Run the cleaning steps and keep every stage.
 
     ``caps`` may be given to reuse caps learned elsewhere; otherwise they are
-    computed on the rows just before capping.
+    computed on the rows just before capping, which are stored for it, so that the
+    steps before run once.
     """
     s1 = drop_exact_duplicates(null_nan_amounts(raw.select(*RAW_COLUMNS)))
     s2 = drop_conflicted_accounts(s1)
@@ -289,6 +284,7 @@ def cleaning_stages(raw: DataFrame, upper: float = 0.01, caps: dict | None = Non
         F.try_divide(F.col("months_active").cast("double"), F.col("activity_frequency").cast("double")))
     s8 = add_logs(s7)
     if caps is None:
+        s8 = materialize(s8)
         caps = caps_dict(winsorize_caps(s8, upper=upper))
     s9 = apply_caps(s8, caps)
     s10 = s9.where(F.col("months_active").isNotNull() & (F.col("months_active") >= 0))

@@ -183,3 +183,32 @@ def row_ranks(df: DataFrame, order: str, tiebreak: str, by=()) -> DataFrame:
     by = list(by)
     place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(order, tiebreak))
     return _running(df, by, [order, tiebreak], {"_rank": (F.count(F.lit(1)), place - 1)})
+
+
+#: Rank error of the sketches that narrow down an order statistic, as a share of the rows.
+SKETCH_ERROR = 1e-4
+
+
+def column_order_statistics(df: DataFrame, ranks: dict[str, list[int]], sizes: dict[str, int]) -> list[tuple[str, int, float, int]]:
+    """(column, rank, value, values up to it) for 0-based ranks of whole columns with ``sizes`` non-null values.
+
+    A sketch gives two values that the wanted one lies between.  Only values between
+    them are then counted one by one, so nearly nothing is shuffled.  Where the sketch missed,
+    the search is repeated in a wider range.  ``df`` is read twice or more.
+    """
+    wanted, found, width = [(c, r) for c, rs in ranks.items() for r in rs], [], 2 * SKETCH_ERROR
+    while wanted:
+        shares = [[min(max(r / sizes[c] + side, 0.0), 1.0) for side in (-width, width)] for c, r in wanted]
+        ends = df.agg(*[F.percentile_approx(F.col(c).cast("double"), share, int(1 / SKETCH_ERROR)).alias(f"_{k}")
+                        for k, ((c, _), share) in enumerate(zip(wanted, shares, strict=True))]).first()
+        value = [F.col(c).cast("double") for c, _ in wanted]
+        # Values below a range count as one row without a value, those above it not at all.
+        place = [F.when(v < low, F.struct(F.lit(k).alias("_k"), F.lit(None).cast("double").alias("_value")))
+                  .when(v <= high, F.struct(F.lit(k).alias("_k"), v.alias("_value"))) for k, (v, (low, high)) in enumerate(zip(value, ends, strict=True))]
+        counts = (df.select(F.explode(F.array(*place)).alias("_p")).where("_p IS NOT NULL").groupBy("_p._k", "_p._value").agg(F.count(F.lit(1)).alias("_c"))
+                    .withColumn("_le", F.sum("_c").over(Window.partitionBy("_k").orderBy(F.col("_value").asc_nulls_first()))))
+        rank = F.get(F.array(*[F.lit(r).cast("long") for _, r in wanted]), F.col("_k"))
+        hits = {row["_k"]: row for row in counts.where((F.col("_le") > rank) & (F.col("_le") - F.col("_c") <= rank) & F.col("_value").isNotNull()).collect()}
+        found += [(*wanted[k], row["_value"], row["_le"]) for k, row in hits.items()]
+        wanted, width = [w for k, w in enumerate(wanted) if k not in hits], width * 100
+    return found

@@ -87,7 +87,7 @@ def player_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsorize_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposit and handle caps at the 99th order statistic on the rows just before capping."""
     stages = cleaning.cleaning_stages(common.raw_activity(spark, data_dir), caps={})
-    return cleaning.winsorize_caps(stages.uncapped)
+    return cleaning.winsorize_caps(materialize(stages.uncapped.select("total_deposit", "total_handle")))
 
 
 @job
@@ -145,7 +145,8 @@ def clean_player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, accounts and null-revenue rows left after each cleaning stage."""
-    stages = cleaning.cleaning_stages(common.raw_activity(spark, data_dir))
+    # Caps change amounts, never the number of rows.
+    stages = cleaning.cleaning_stages(common.raw_activity(spark, data_dir), caps={})
     return cleaning.cleaning_funnel(stages)
 
 

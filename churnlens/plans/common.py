@@ -1,9 +1,8 @@
 """Shared inputs of the jobs: typed tables and the written clean table.
 
-The cleaned activity table is the common input of most jobs.  It is computed
-once per session and data folder, written as Parquet below the shared
-checkpoint folder (cutting the lineage of the cleaning plan), and read back;
-later jobs scan that file instead of re-running the cleaning.
+The cleaned activity table is the common input of most jobs.  Its rows are computed
+once per session and data folder and stored below the shared checkpoint folder;
+later jobs scan them, with the caps applied, instead of re-running the cleaning.
 """
 
 from __future__ import annotations
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, lifetimes as lt
 from churnlens.operators.drift import reference_counts
-from churnlens.session import work_path
-from churnlens.sources import tables, write_table
+from churnlens.sources import tables
 
 _CLEAN: dict = {}
 
@@ -56,13 +54,11 @@ def data_tag(data_dir: str) -> str:
 
 
 def clean_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned player-months, written once per session and data folder and read back."""
+    """The cleaned player-months, computed and stored once per session and data folder."""
     key = _key(spark, data_dir)
     if key not in _CLEAN:
-        path = work_path(spark, "clean_activity", data_tag(data_dir))
-        write_table(cleaning.clean_player_activity(raw_activity(spark, data_dir)), path)
-        _CLEAN[key] = path
-    return spark.read.parquet(_CLEAN[key])
+        _CLEAN[key] = cleaning.clean_player_activity(raw_activity(spark, data_dir))
+    return _CLEAN[key]
 
 
 def account_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
