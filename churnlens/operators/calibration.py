@@ -40,8 +40,10 @@ def apply_calibration(scores: DataFrame, table: DataFrame, score: str = "score")
     return scores.join(found, value == F.col("_at"), "left").drop("_at")
 
 
-#: Score ranges that are pooled on their own before a group's ranges meet.
+#: Score ranges that are pooled on their own before a group's ranges meet, at most.
 RANGES = 1000
+#: Distinct scores for which a group gets one more range, so that small groups aren't cut into thousands of tiny ones.
+RANGE_SCORES = 10_000
 
 
 def pool_violators(total: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -67,8 +69,12 @@ def isotonic_by(window: DataFrame, by: list[str], label: str = "label", score: s
     all rows are one group.
     """
     points = (window.where(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("score"))
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("total"))
-                    .withColumn("part", F.floor(F.col("score") * RANGES)))
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("total")))
+    ranges = F.lit(RANGES)
+    if by:
+        points = points.join(points.groupBy(*by).agg(F.count(F.lit(1)).alias("_scores")), by)
+        ranges = F.least(F.ceil(F.col("_scores") / RANGE_SCORES), ranges)
+    points = points.select(*by, "score", "n", "total", F.floor(F.col("score") * ranges).alias("part"))
     keys = "".join(f"{c} {t}, " for c, t in window.select(*by).dtypes)
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:

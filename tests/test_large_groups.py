@@ -76,3 +76,16 @@ def test_no_labelled_rows_give_no_metrics(spark):
     assert metrics.expected_calibration_error(df).count() == 0
     assert metrics.reliability_curve(df).count() == 0
     assert metrics.model_quality(df).count() == 0
+
+
+def test_small_groups_are_corrected_in_few_pieces(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    s, y = rng.random(3000), rng.integers(0, 2, 3000)
+    rows = spark.createDataFrame([(int(i) % 3, float(a), int(b)) for i, (a, b) in enumerate(zip(s, y, strict=True))], "g int, score double, label int")
+    stored = []
+    monkeypatch.setattr(calibration, "materialize", lambda df: stored.append(df.persist()) or stored[-1])
+    fit = calibration.isotonic_by(rows, ["g"]).toPandas().sort_values("score")
+    assert stored[0].select("g", "part").distinct().count() <= 6
+    for g, own in fit.groupby("g"):
+        alone = calibration.fit_isotonic(rows.where(F.col("g") == g)).toPandas().sort_values("score")
+        assert own["calibrated"].to_numpy() == pytest.approx(alone["calibrated"].to_numpy())
