@@ -7,12 +7,15 @@ quantiles use the bucketed order statistics of :mod:`churnlens.operators.ranking
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil, floor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions import nan_to_null
-from churnlens.operators.ranking import interpolated_quantiles
+from churnlens.operators.ranking import column_order_statistics, interpolated_quantiles
 
 
 def long_values(df: DataFrame, columns, name: str = "column_name", value: str = "value") -> DataFrame:
@@ -146,10 +149,21 @@ def histograms(df: DataFrame, columns, bins: int = 50) -> DataFrame:
 
 
 def quantiles(df: DataFrame, columns, probs) -> DataFrame:
-    """Exact linearly interpolated quantiles of each column."""
-    long = long_values(df, columns)
-    q = interpolated_quantiles(long, "value", probs, by=["column_name"])
-    return q.select("column_name", "p", F.col("quantile").alias("value"))
+    """Exact linearly interpolated quantiles of each column; none for a column without values.
+
+    ``df`` is read several times, so it should be a stored table.
+    """
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    sizes = {c: n for c, n in values.agg(*[F.count(c).alias(c) for c in columns]).first().asDict().items() if n}
+    shares = {p: Fraction(str(p)).limit_denominator(10**9) for p in probs}
+    places = {(c, p): f * (n - 1) for c, n in sizes.items() for p, f in shares.items()}
+    ranks = {c: sorted({r for p in probs for r in (floor(places[c, p]), ceil(places[c, p]))}) for c in sizes}
+    at = {(c, r): v for c, r, v, _ in column_order_statistics(values, ranks, sizes)}
+    rows = []
+    for (c, p), place in places.items():
+        low, high = at[c, floor(place)], at[c, ceil(place)]
+        rows.append((c, float(p), low if low == high else low + (high - low) * float(place - floor(place))))
+    return df.sparkSession.createDataFrame(rows, "column_name string, p double, value double")
 
 
 def approx_quantiles(df: DataFrame, columns, probs, accuracy: int = 10000) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from churnlens.operators import cleaning
+from churnlens.operators import cleaning, profiling
 from churnlens.operators.ranking import column_order_statistics
 from churnlens.schemas import PLAYER_MONTHS
 
@@ -26,3 +26,14 @@ def test_order_statistics_of_columns_are_exact(spark, values):
     found = {(c, r): (v, upto) for c, r, v, upto in column_order_statistics(df, {"a": ranks, "b": ranks}, {"a": n, "b": n})}
     for c, x in (("a", np.sort(a)), ("b", np.sort(b))):
         assert {r: found[c, r] for r in ranks} == {r: (x[r], np.searchsorted(x, x[r], side="right")) for r in ranks}
+
+
+def test_quantiles_of_columns_order_no_whole_column(spark, monkeypatch):
+    def whole(*args, **kwargs):
+        raise AssertionError("ordered a whole column")
+
+    monkeypatch.setattr(profiling, "interpolated_quantiles", whole)
+    x = np.random.default_rng(10).lognormal(3, 2, 5000)
+    df = spark.createDataFrame([(float(v), None) for v in x] + [(float("nan"), None)], "x double, none double")
+    got = {(r.column_name, r.p): r.value for r in profiling.quantiles(df, ["x", "none"], [0.0, 0.5, 0.9, 0.99, 1.0]).collect()}
+    assert got == {("x", p): pytest.approx(np.quantile(x, p), rel=1e-12) for p in (0.0, 0.5, 0.9, 0.99, 1.0)}
