@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import calibration, drift, metrics, monitoring, survival
+from churnlens.plans.monitoring_jobs import score_store_health_check_job
 from churnlens.sources import write_partitioned
 
 
@@ -89,3 +90,15 @@ def test_small_groups_are_corrected_in_few_pieces(spark, monkeypatch):
     for g, own in fit.groupby("g"):
         alone = calibration.fit_isotonic(rows.where(F.col("g") == g)).toPandas().sort_values("score")
         assert own["calibrated"].to_numpy() == pytest.approx(alone["calibrated"].to_numpy())
+
+
+def test_the_files_of_a_score_store_are_opened_once(spark, scratch_dir, monkeypatch):
+    rows = spark.range(200).select(
+        F.timestamp_seconds(F.lit(1758000000) + F.col("id") * 3600).alias("score_ts"), (F.col("id") / 200).alias("score"),
+        (F.col("id") % 2).cast("int").alias("label"), F.col("id").cast("double").alias("feature_total_deposit_log"))
+    rows.withColumn("score_date", F.to_date("score_ts")).write.partitionBy("score_date").parquet(f"{scratch_dir}/store")
+    check, read = monitoring.model_health_check, []
+    monkeypatch.setattr(monitoring, "model_health_check", lambda df, *args: read.extend(df.inputFiles()) or check(df, *args))
+    ref = drift.value_counts(rows, "feature_total_deposit_log")
+    assert score_store_health_check_job(spark, f"{scratch_dir}/store", ref, f"{scratch_dir}/log").first().n_records == 200
+    assert read and not any("/store/" in f for f in read)
