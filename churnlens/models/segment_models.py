@@ -16,7 +16,7 @@ from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, Vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.models.churn_model import NULL_LEVEL, input_columns, input_stages
+from churnlens.models.churn_model import NULL_LEVEL, ROWS_PER_PARTITION, input_columns, input_stages
 from churnlens.operators.lifetimes import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT
 
 #: Pull of the weights towards 0, next to a segment's mean loss.
@@ -31,12 +31,15 @@ def fit_segments(rows: DataFrame, label: str, max_iter: int = 100) -> DataFrame:
     both labels.  The weights, one for each segment and level, pass through the Spark driver; the
     segment configs bound their number.
     """
-    sizes = rows.groupBy(*SEGMENT).agg((1 / F.count(F.lit(1))).alias("row_weight"))
-    rows = rows.join(sizes, SEGMENT).withColumns({"segment": F.to_json(F.struct(*SEGMENT)), label: F.col(label).cast("double")}).persist()
+    sizes = rows.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n_rows"))
+    n, n_rows = sizes.agg(F.count(F.lit(1)), F.sum("n_rows")).first()
+    if not n:
+        return rows.sparkSession.createDataFrame([], f"partner_id string, state string, weights {WEIGHTS}")
+    # Every step of the fit is a job that takes each partition's gradient, so a partition for a few rows costs more than its rows.
+    rows = (rows.join(sizes.select(*SEGMENT, (1 / F.col("n_rows")).alias("row_weight")), SEGMENT)
+                .withColumns({"segment": F.to_json(F.struct(*SEGMENT)), label: F.col(label).cast("double")})
+                .repartition(n_rows // ROWS_PER_PARTITION + 1).persist())
     try:
-        n = sizes.count()
-        if not n:
-            return rows.sparkSession.createDataFrame([], f"partner_id string, state string, weights {WEIGHTS}")
         inputs = input_stages()
         index = StringIndexer(inputCol="segment", outputCol="segment_index", stringOrderType="alphabetAsc")
         regression = LogisticRegression(featuresCol="products", labelCol=label, weightCol="row_weight", maxIter=max_iter, regParam=RIDGE / n, standardization=False)

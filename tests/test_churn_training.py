@@ -39,6 +39,19 @@ def test_each_segment_gets_the_model_of_its_own_rows(spark):
     assert with_segment_score(alone.withColumn("partner_id", F.lit("none")), models).count() == 0
 
 
+def test_steps_of_the_fit_have_tasks_by_rows_not_by_partitions(spark):
+    data = spark.createDataFrame(accounts("one", 200, 1.0, 4), FEATURES).repartition(40)
+    spark.sparkContext.setJobGroup("segment-fit", "tasks of a fit")
+    try:
+        fit_segments(data, "label", 3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    last = status.getJobInfo(max(status.getJobIdsForGroup("segment-fit")))
+    steps = [s for s in map(status.getStageInfo, last.stageIds) if "LossFunction" in s.name]
+    assert [s.numTasks for s in steps] == [1]
+
+
 def test_scores_are_the_chances_of_a_fit_by_newton_steps(spark):
     rows = accounts("one", 800, 1.0, 3)
     x = np.array([[r[3], r[4], r[5], r[6], r[7], r[8] is None, r[8] == "A", r[8] == "B", 1] for r in rows], dtype=float)
