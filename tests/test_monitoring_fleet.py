@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators import drift
 from churnlens.operators import monitoring as mon
 from churnlens.operators.drift import drift_by, in_cells, reference_cells, reference_counts
 from churnlens.operators.metrics import ranking_metrics
@@ -57,6 +58,18 @@ def test_drift_on_cells_is_zero_for_equal_samples_and_near_the_exact_one(spark):
     assert drift_by(in_cells(moved, "x", cells), small, "x").first().kl == pytest.approx(drift_by(moved, ref, "x").first().kl, abs=0.02)
 
 
+def test_edges_of_few_groups_are_the_exact_ones_and_order_few_values(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(int(g), float(v)) for g, n in enumerate((1, 7, 900, 6000)) for v in np.where(rng.random(n) < 0.3, 0, rng.normal(g, 2, n))]
+    cur = spark.createDataFrame([*rows, (9, float("nan")), (9, 1.0)], "g int, x double")
+    ref = drift.value_counts(spark.createDataFrame([(float(v),) for v in np.round(rng.normal(1, 2, 3000), 1)], "x double"), "x")
+    want, got = ({r.g: repr(r._edges) for r in find(cur, ref, "x", ["g"], 10)[0].collect()} for find in (drift.pooled_edges, drift.pooled_edges_of_few))
+    assert got == want and len(got) == 5
+    exact = {r.g: (r.n_current, r.n_reference, r.kl) for r in drift_by(cur, ref, "x", ["g"]).collect()}
+    monkeypatch.delattr(drift, "pooled_edges")  # windows must not order all their values
+    assert {r.g: (r.n_current, r.n_reference, pytest.approx(r.kl, abs=1e-12)) for r in drift_by(cur, ref, "x", ["g"], few=True).collect()} == exact
+
+
 def test_ranking_metrics_of_counts_beyond_long_products(spark):
     df = spark.createDataFrame([(0.9, 1), (0.8, 0), (0.7, 1), (0.1, 0)], "score double, label int")
     row = ranking_metrics(df).first()
