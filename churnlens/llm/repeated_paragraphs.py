@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.similarity import SHINGLE_WORDS, band_keys, distinct_shingles, lists, similarity_groups, sketch, tune_bands
@@ -91,13 +91,17 @@ def short_passages(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataF
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, "doc_id long, paragraph int, lines array<int>, passage long")
 
 
-def later_places(places: DataFrame) -> DataFrame:
-    """Lines of all places of a passage but the first: doc_id, paragraph, passage, kept_doc_id and kept_paragraph."""
-    place = F.struct("doc_id", "paragraph")
+def in_several_places(places: DataFrame, place: Column) -> DataFrame:
+    """The places of passages that have more than one, with kept, the first of them, and first_place, whether this is it."""
     firsts = counted(places.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).where(~F.col("kept").eqNullSafe(F.col("_last")))
                            .select("passage", "kept"), row_bytes=40)
-    return (places.join(firsts, "passage").where(~place.eqNullSafe(F.col("kept")))
-                  .select("doc_id", F.explode("lines").alias("paragraph"), "passage", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph")))
+    return places.join(firsts, "passage").withColumn("first_place", place.eqNullSafe(F.col("kept")))
+
+
+def shared_lines(places: DataFrame) -> DataFrame:
+    """Lines of all places of passages that repeat: doc_id, paragraph, passage, kept_doc_id, kept_paragraph and first_place."""
+    return in_several_places(places, F.struct("doc_id", "paragraph")).select(
+        "doc_id", F.explode("lines").alias("paragraph"), "passage", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"), "first_place")
 
 
 def _sliding(x: np.ndarray, size: int, of: np.ufunc) -> np.ndarray:
@@ -111,41 +115,50 @@ def _sliding(x: np.ndarray, size: int, of: np.ufunc) -> np.ndarray:
 
 
 def inner_passages(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
-    """Chosen stretches of ``least_words`` words inside longer lines: doc_id, paragraph (the line), at (its first word in the line) and passage (a hash).
+    """Chosen stretches of ``least_words`` words anywhere in the texts, whatever lines they are in.
+
+    Returns doc_id, at (the first word, counted in the text), paragraph (its line), passage (a hash of
+    the words) and lines (the part of each line: paragraph, first_word and last_word).
 
     Of each ``least_words`` + 1 stretches in a row, the one with the least hash is chosen.  So the words themselves
-    decide, and two lines that share twice ``least_words`` words in a row share a chosen stretch, wherever it stands.
+    decide, and two texts that share twice ``least_words`` words in a row share a chosen stretch, wherever it stands
+    and wherever lines end.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             x = lines_of(batch.column("text"))
             line = np.repeat(np.arange(len(x.bounds) - 1), np.diff(x.bounds))
+            text = x.owner[line]
             n = max(len(line) - least_words + 1, 0)
             start = np.arange(n)
-            inside = line[:n] == line[least_words - 1 :]
+            inside = text[:n] == text[least_words - 1 :]
             found = stretch_hashes(x.words.hashes, start, start + least_words)
-            whole = inside[: max(n - least_words, 0)] & (line[: max(n - least_words, 0)] == line[2 * least_words - 1 :])
+            whole = text[: max(n - least_words, 0)] == text[2 * least_words - 1 :]
             least = np.where(whole, _sliding(found, least_words + 1, np.minimum), np.uint64(0))
             edge = np.zeros(least_words, dtype=np.uint64)
             at = np.flatnonzero(inside & (_sliding(np.concatenate([edge, least, edge]), least_words + 1, np.maximum) == found)) if len(least) else np.zeros(0, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(x.owner[line[at]])), pa.array(x.number[line[at]].astype(np.int32)),
-                                              pa.array((at - x.bounds[line[at]]).astype(np.int32)), pa.array(found[at].view(np.int64))], ["doc_id", "paragraph", "at", "passage"])
+            count = line[at + least_words - 1] - line[at] + 1
+            ends = np.concatenate([[0], np.cumsum(count)])
+            part = np.arange(ends[-1]) + np.repeat(line[at] - ends[:-1], count)
+            first = np.maximum(np.repeat(at, count), x.bounds[part]) - x.bounds[part]
+            last = np.minimum(np.repeat(at + least_words, count), x.bounds[part + 1]) - 1 - x.bounds[part]
+            parts = pa.StructArray.from_arrays([pa.array(v.astype(np.int32)) for v in (x.number[part], first, last)], ["paragraph", "first_word", "last_word"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text[at])), pa.array((at - x.words.bounds[text[at]]).astype(np.int32)), pa.array(x.number[line[at]].astype(np.int32)),
+                                              pa.array(found[at].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts)], ["doc_id", "at", "paragraph", "passage", "lines"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(choose, "doc_id long, paragraph int, at int, passage long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        choose, "doc_id long, at int, paragraph int, passage long, lines array<struct<paragraph: int, first_word: int, last_word: int>>")
 
 
-def repeats_in_lines(places: DataFrame, least_words: int) -> DataFrame:
-    """Stretches of lines that an earlier place has: doc_id, paragraph, first_word, last_word, passage, kept_doc_id and kept_paragraph."""
-    place = F.struct("doc_id", "paragraph", "at")
-    firsts = counted(places.groupBy("passage").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).where(~F.col("kept").eqNullSafe(F.col("_last")))
-                           .select("passage", "kept"), row_bytes=40)
-    later = places.join(firsts, "passage").where(~place.eqNullSafe(F.col("kept")))
-    in_line = Window.partitionBy("doc_id", "paragraph").orderBy("at")
-    starts = F.coalesce(F.col("at") - F.lag("at").over(in_line) > least_words + 1, F.lit(False)).cast("int")
-    return (later.withColumn("_starts", starts).withColumn("_stretch", F.sum("_starts").over(in_line)).groupBy("doc_id", "paragraph", "_stretch")
-                 .agg(F.min("at").alias("first_word"), (F.max("at") + least_words - 1).alias("last_word"), F.min(F.struct("kept", "passage")).alias("_k"))
-                 .select("doc_id", "paragraph", "first_word", "last_word", "_k.passage", F.col("_k.kept.doc_id").alias("kept_doc_id"), F.col("_k.kept.paragraph").alias("kept_paragraph")))
+def shared_stretches(places: DataFrame) -> DataFrame:
+    """Stretches of lines that other places have too: doc_id, paragraph, first_word, last_word, passage, kept_doc_id, kept_paragraph and first_place."""
+    shared = in_several_places(places, F.struct("doc_id", "at", "paragraph")).select("doc_id", "passage", "kept", "first_place", F.inline("lines"))
+    in_line = Window.partitionBy("doc_id", "paragraph", "first_place").orderBy("first_word", "last_word")
+    starts = F.coalesce(F.col("first_word") - F.lag("last_word").over(in_line) > 2, F.lit(False)).cast("int")
+    return (shared.withColumn("_starts", starts).withColumn("_stretch", F.sum("_starts").over(in_line)).groupBy("doc_id", "paragraph", "first_place", "_stretch")
+                  .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.min(F.struct("kept", "passage")).alias("_k"))
+                  .select("doc_id", "paragraph", "first_word", "last_word", "_k.passage", F.col("_k.kept.doc_id").alias("kept_doc_id"), F.col("_k.kept.paragraph").alias("kept_paragraph"), "first_place"))
 
 
 def minhash(places: DataFrame, registers: int = REGISTERS) -> DataFrame:
@@ -170,6 +183,28 @@ def minhash(places: DataFrame, registers: int = REGISTERS) -> DataFrame:
     return places.mapInArrow(sign, "doc_id long, paragraph int, lines array<int>, id long, distinct int, sketch array<long>, keys array<long>")
 
 
+def repeated_places(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
+    """All places of the paragraphs that :func:`repeated_paragraphs` finds, also those that stay.
+
+    The columns are the same, and first_place, which is true where a passage stands first.  A line
+    that is the first place of one passage and repeats another is listed as the repeat.
+    """
+    signed = materialize(minhash(paragraphs(docs, least_words)))
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return paragraphs(docs, least_words).select("id", "text").join(ids, "id").dropDuplicates(["id"])
+
+    groups = counted(similarity_groups(signed, texts_of), row_bytes=24)
+    places = signed.select("doc_id", "paragraph", "lines", "id").join(groups, "id", "left").withColumn("passage", F.coalesce("component", "id"))
+    found = shared_lines(places).union(shared_lines(materialize(short_passages(docs, least_words))))
+    whole = counted(found.groupBy("doc_id", "paragraph").agg(F.min(F.struct("first_place", "kept_doc_id", "kept_paragraph", "passage")).alias("_first"))
+                         .select("doc_id", "paragraph", "_first.passage", "_first.kept_doc_id", "_first.kept_paragraph", "_first.first_place"), row_bytes=48)
+    parts = shared_stretches(materialize(inner_passages(docs, least_words)))
+    listed = whole.select(F.col("doc_id").alias("_doc_id"), F.col("paragraph").alias("_paragraph"), F.col("first_place").alias("_stays"))
+    parts = parts.join(listed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("paragraph") == F.col("_paragraph")) & (F.col("first_place") | ~F.col("_stays")), "left_anti")
+    return whole.unionByName(parts, allowMissingColumns=True)
+
+
 def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) -> DataFrame:
     """The paragraphs to remove since an earlier one is the same or nearly so.
 
@@ -180,30 +215,17 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = PARAGRAPH_WORDS) ->
     stretch of a line that stays otherwise; only stretches have first_word and last_word, counted from 0.
 
     Runs of shorter lines are paragraphs too.  Parts of them that repeat exactly
-    are found by themselves, also where other lines are around them.  So are parts of
-    longer lines that repeat exactly with twice ``least_words`` words or more; up to ``least_words`` words may
-    stay at both ends of those.
+    are found by themselves, also where other lines are around them.  So are passages of
+    twice ``least_words`` words or more that repeat exactly anywhere, inside longer lines or across
+    the ends of lines; up to ``least_words`` words may stay at both ends of those.
 
     Equal paragraphs are compared once, by a hash.  Null texts have no
     paragraphs.  Null ids come first.  Rows that repeat an id and a text are one
     document.  A text without repeats, or an empty table, gives no rows.
     """
-    signed = materialize(minhash(paragraphs(docs, least_words)))
-
-    def texts_of(ids: DataFrame) -> DataFrame:
-        return paragraphs(docs, least_words).select("id", "text").join(ids, "id").dropDuplicates(["id"])
-
-    groups = counted(similarity_groups(signed, texts_of), row_bytes=24)
-    places = signed.select("doc_id", "paragraph", "lines", "id").join(groups, "id", "left").withColumn("passage", F.coalesce("component", "id"))
-    found = later_places(places).union(later_places(materialize(short_passages(docs, least_words))))
-    whole = counted(found.groupBy("doc_id", "paragraph").agg(F.min(F.struct("kept_doc_id", "kept_paragraph", "passage")).alias("_first"))
-                         .select("doc_id", "paragraph", "_first.passage", "_first.kept_doc_id", "_first.kept_paragraph"), row_bytes=48)
-    parts = repeats_in_lines(materialize(inner_passages(docs, least_words)), least_words)
-    gone = whole.select(F.col("doc_id").alias("_doc_id"), F.col("paragraph").alias("_paragraph"))
-    parts = parts.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("paragraph") == F.col("_paragraph")), "left_anti")
-    return whole.unionByName(parts, allowMissingColumns=True)
+    return repeated_places(docs, least_words).where("not first_place").drop("first_place")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated paragraphs of all documents."""
-    return repeated_paragraphs(read(spark, data_dir, "documents"))
+    """All places of the paragraphs that repeat among all documents."""
+    return repeated_places(read(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from churnlens.llm import languages
-from churnlens.llm.repeated_paragraphs import repeated_paragraphs
+from churnlens.llm.repeated_paragraphs import repeated_paragraphs, repeated_places
 
 
 def prose(rng, n):
@@ -29,6 +29,23 @@ def test_passages_anywhere_in_long_lines_are_found(spark):
         assert r.paragraph == 1 and start <= r.first_word and r.last_word < end and r.last_word - r.first_word >= 24
 
 
+def test_passages_across_line_ends_are_found_with_their_first_place(spark):
+    rng = np.random.default_rng(5)
+    passage, texts, want = prose(rng, 60), [], {}
+    passage[30] = "\n" + passage[30]
+    for i in range(12):
+        before = prose(rng, 40 + i)
+        texts.append((i, " ".join(before + (passage if i % 3 else prose(rng, 60)) + prose(rng, 50))))
+        want |= {i: len(before)} if i % 3 else {}
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    places = repeated_places(docs).collect()
+    assert {r.doc_id: (r.kept_doc_id, r.first_place) for r in places} == {i: (1, i == 1) for i in want}
+    for r in places:
+        start, end = (want[r.doc_id], want[r.doc_id] + 30) if r.paragraph == 0 else (0, 30)
+        assert start <= r.first_word <= r.last_word < end
+    assert {r.doc_id for r in repeated_paragraphs(docs).collect()} == set(want) - {1}
+
+
 def test_all_letters_of_a_long_word_count(spark):
     docs = spark.createDataFrame([(i, t, x) for i in range(40) for t, x in (("abababab", "xx"), ("cdcdcdcd", "yy"))], "doc_id long, text string, lang string")
     model = languages.learn_languages(docs)
