@@ -41,8 +41,8 @@ def _bucket(buckets: int):
 def _publish(rows: DataFrame, table: str, touched: list[int], buckets: int) -> None:
     """Write ``rows`` as new versions of the buckets ``touched``, and then make those current."""
     spark, version = rows.sparkSession, run_id()
-    (rows.select(*RAW_COLUMNS, *CLEAN_EXTRA, F.lit(version).alias("version"), _bucket(buckets))
-         .repartition(max(len(touched), 1), "bucket").write.mode("append").partitionBy("version", "bucket").parquet(table))
+    (rows.select(*RAW_COLUMNS, *CLEAN_EXTRA, _bucket(buckets)).repartition(max(len(touched), 1), "bucket")
+         .withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "bucket").parquet(table))
     spark.createDataFrame([(b, version, buckets) for b in touched], _VERSIONS).coalesce(1).write.mode("append").json(f"{table}_versions")
 
 
@@ -74,7 +74,7 @@ def update_clean_table(raw: DataFrame, new: DataFrame, table: str) -> DataFrame:
     buckets = spark.read.schema(_VERSIONS).json(f"{table}_versions").agg(F.max("buckets")).first()[0]
     changed = materialize(new.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_new")))
     touched = [r.bucket for r in changed.select(_bucket(buckets)).distinct().collect()]
-    stored = materialize(read_clean_table(spark, table, touched))
+    stored = read_clean_table(spark, table, touched)  # files of a version never change, so they can be read twice
     fresh = materialize(uncapped(raw.join(changed, "account_id", "left_semi")))
     out = changed
     for rows, when in ((stored, "before"), (fresh, "after")):

@@ -61,3 +61,19 @@ def test_an_update_that_stops_before_its_end_leaves_the_table_as_it_was(spark, s
     assert rows_of(ct.read_clean_table(spark, table)) == before
     ct.update_clean_table(raw, raw.where(late), table)
     assert ct.read_clean_table(spark, table).count() == 2
+
+
+def test_an_update_copies_no_rows_of_other_accounts(spark, scratch_dir, monkeypatch):
+    raw = spark.createDataFrame([_month(1, 1, 5.0, 2), _month(2, 1, 5.0, 2), _month(2, 2, 5.0, 6)], schemas.PLAYER_MONTHS)
+    table, late, copied, store = scratch_dir + "/clean", F.month("loaded_at") == 6, set(), ct.materialize
+    ct.build_clean_table(raw.where(~late), table, buckets=1)
+
+    def noted(rows):
+        stored = store(rows)
+        copied.update(r.account_id for r in stored.select("account_id").collect())
+        return stored
+
+    monkeypatch.setattr(ct, "materialize", noted)
+    ct.update_clean_table(raw, raw.where(late), table)
+    assert copied == {2}
+    assert sorted(r.account_id for r in ct.read_clean_table(spark, table).collect()) == [1, 2, 2]
