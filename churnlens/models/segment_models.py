@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnlens.models.churn_model import NULL_LEVEL, ROWS_PER_PARTITION, input_columns, input_stages
 from churnlens.operators.lifetimes import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEGMENT
+from churnlens.session import materialize
 
 #: Pull of the weights towards 0, next to a segment's mean loss.
 RIDGE = 0.01
@@ -36,19 +37,23 @@ def fit_segments(rows: DataFrame, label: str, max_iter: int = 100) -> DataFrame:
     if not n:
         return rows.sparkSession.createDataFrame([], f"partner_id string, state string, weights {WEIGHTS}")
     # Every step of the fit is a job that takes each partition's gradient, so a partition for a few rows costs more than its rows.
-    rows = (rows.join(sizes.select(*SEGMENT, (1 / F.col("n_rows")).alias("row_weight")), SEGMENT)
+    kept = (rows.join(sizes.select(*SEGMENT, (1 / F.col("n_rows")).alias("row_weight")), SEGMENT)
                 .withColumns({"segment": F.to_json(F.struct(*SEGMENT)), label: F.col(label).cast("double")})
                 .repartition(n_rows // ROWS_PER_PARTITION + 1).persist())
     try:
         inputs = input_stages()
         index = StringIndexer(inputCol="segment", outputCol="segment_index", stringOrderType="alphabetAsc")
-        regression = LogisticRegression(featuresCol="products", labelCol=label, weightCol="row_weight", maxIter=max_iter, regParam=RIDGE / n, standardization=False)
+        weighted = kept.withColumn("number_of_row", F.lit(1.0))
         model = Pipeline(stages=[*inputs, VectorAssembler(inputCols=["churn_inputs", "number_of_row"], outputCol="inputs_and_one"), index,
                                  OneHotEncoder(inputCol="segment_index", outputCol="own_segment", dropLast=False),
-                                 Interaction(inputCols=["own_segment", "inputs_and_one"], outputCol="products"), regression]).fit(rows.withColumn("number_of_row", F.lit(1.0)))
+                                 Interaction(inputCols=["own_segment", "inputs_and_one"], outputCol="products")]).fit(weighted)
+        # The column's metadata names every pair of segment and input.  Each step of the fit would send these names
+        # to its tasks again, so the fit reads a stored table without them.
+        products = materialize(model.transform(weighted).select(label, "row_weight", "products").withMetadata("products", {}))
     finally:
-        rows.unpersist()
-    names, segments, fitted = input_columns(model), model.stages[len(inputs) + 1].labels, model.stages[-1]
+        kept.unpersist()
+    fitted = LogisticRegression(featuresCol="products", labelCol=label, weightCol="row_weight", maxIter=max_iter, regParam=RIDGE / n, standardization=False).fit(products)
+    names, segments = input_columns(model), model.stages[len(inputs) + 1].labels
     table = fitted.coefficients.toArray().reshape(len(segments), len(names) + 1)
     found = [(*(json.loads(s)[c] for c in SEGMENT), dict(zip([*names, ""], [*w[:-1].tolist(), float(w[-1] + fitted.intercept)], strict=True))) for s, w in zip(segments, table, strict=True)]
     return rows.sparkSession.createDataFrame(found, f"partner_id string, state string, weights {WEIGHTS}")

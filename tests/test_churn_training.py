@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from churnlens.models.churn_model import NULL_LEVEL, with_churn_score
@@ -52,6 +53,20 @@ def test_steps_of_the_fit_have_tasks_by_rows_not_by_partitions(spark):
     assert [s.numTasks for s in steps] == [1]
 
 
+def test_steps_of_the_fit_do_not_carry_names_of_all_weights(spark, monkeypatch):
+    data = spark.createDataFrame(accounts("one", 60, 1.0, 5) + accounts("two", 60, 1.0, 6, 100), FEATURES)
+    fit, sizes = LogisticRegression._fit, []
+
+    def noted(self, dataset):
+        sizes.append(len(dataset.schema.json()))
+        return fit(self, dataset)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", noted)
+    fit_segments(data, "label", 2)
+    fit_segments(data.withColumn("partner_id", F.concat("partner_id", (F.col("account_id") % 10).cast("string"))), "label", 2)
+    assert len(sizes) == 2 and sizes[0] == sizes[1]
+
+
 def test_scores_are_the_chances_of_a_fit_by_newton_steps(spark):
     rows = accounts("one", 800, 1.0, 3)
     x = np.array([[r[3], r[4], r[5], r[6], r[7], r[8] is None, r[8] == "A", r[8] == "B", 1] for r in rows], dtype=float)
